@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mizan.operators import breakdowns, customers, kpis
+from mizan.operators import basket, breakdowns, customers, inventory, kpis, timeseries
 from mizan.plans.prepare import prepare_sales
 from mizan.sources.exports import read_table
 
@@ -117,3 +117,103 @@ def at_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.churn_summary(churn_risk_scores(spark, tables_dir))
+
+
+# -- time series ----------------------------------------------------------
+
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.daily_revenue(sales_of(spark, tables_dir))
+
+
+def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.revenue_trend(sales_of(spark, tables_dir))
+
+
+def weekday_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.weekday_seasonality(sales_of(spark, tables_dir))
+
+
+def forecast_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.forecast_daily(sales_of(spark, tables_dir))
+
+
+def forecast_horizons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.forecast_horizons(sales_of(spark, tables_dir))
+
+
+def revenue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.revenue_history(sales_of(spark, tables_dir))
+
+
+def forecast_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.forecast_monthly(sales_of(spark, tables_dir))
+
+
+def forecast_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.forecast_revenue(sales_of(spark, tables_dir))
+
+
+def rolling_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.rolling_zscore(sales_of(spark, tables_dir))
+
+
+def revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.revenue_anomalies(sales_of(spark, tables_dir))
+
+
+def regional_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 90-day daily forecast per region, each from its own series;
+    regions whose series spans fewer than 21 days give no rows."""
+    return timeseries.forecast_daily(sales_of(spark, tables_dir), by=["region"], min_days=21)
+
+
+# -- market basket ---------------------------------------------------------
+
+def basket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.basket_summary(sales_of(spark, tables_dir))
+
+
+def product_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.product_order_counts(sales_of(spark, tables_dir))
+
+
+def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.product_pair_counts(sales_of(spark, tables_dir))
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.association_rules(sales_of(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.product_recommendations(sales_of(spark, tables_dir))
+
+
+# -- inventory -------------------------------------------------------------
+
+def product_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.product_velocity(sales_of(spark, tables_dir))
+
+
+def demand_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.demand_momentum(sales_of(spark, tables_dir))
+
+
+def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.stock_cover(sales_of(spark, tables_dir))
+
+
+def fast_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.fast_movers(sales_of(spark, tables_dir))
+
+
+def slow_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.slow_movers(sales_of(spark, tables_dir))
+
+
+def stockout_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.stockout_risk(sales_of(spark, tables_dir))
+
+
+def restock_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.restock_priority(sales_of(spark, tables_dir))

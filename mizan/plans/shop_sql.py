@@ -166,3 +166,115 @@ SELECT start_date, end_date, CAST(revenue AS DOUBLE) AS total_revenue, orders AS
        active AS active_customers, customers - active AS inactive_customers
 FROM g, c
 """)
+
+_BASKETS = """
+, items AS (SELECT DISTINCT order_id, product FROM sales
+            WHERE order_id IS NOT NULL AND product IS NOT NULL),
+n_baskets AS (SELECT count(DISTINCT order_id) AS n FROM items),
+counts AS (SELECT product, count(*) AS bought_count FROM items GROUP BY 1),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS count
+          FROM items a JOIN items b ON a.order_id = b.order_id
+           AND CAST(a.product AS BLOB) < CAST(b.product AS BLOB)
+          GROUP BY 1, 2)
+"""
+
+BASKET_SUMMARY_SQL = _with(_BASKETS + """
+, sizes AS (SELECT order_id, count(*) AS k FROM items GROUP BY 1)
+SELECT count(*) AS orders_analyzed, count(*) FILTER (WHERE k >= 2) AS multi_item_orders FROM sizes
+""")
+
+PRODUCT_ORDER_COUNTS_SQL = _with(_BASKETS + "SELECT product, bought_count FROM counts")
+
+PRODUCT_PAIR_COUNTS_SQL = _with(_BASKETS + "SELECT product_a, product_b, count FROM pairs")
+
+ASSOCIATION_RULES_SQL = _with(_BASKETS + """
+SELECT p.product_a, p.product_b, p.count,
+       round(p.count / n, 4) AS support,
+       round(p.count / ca.bought_count, 3) AS confidence,
+       round(p.count * n / (ca.bought_count * cb.bought_count), 2) AS lift
+FROM pairs p JOIN counts ca ON ca.product = p.product_a JOIN counts cb ON cb.product = p.product_b,
+     n_baskets
+WHERE p.count >= 2
+ORDER BY lift DESC, count DESC, CAST(p.product_a AS BLOB), CAST(p.product_b AS BLOB) LIMIT 25
+""")
+
+PRODUCT_RECOMMENDATIONS_SQL = _with(_BASKETS + """
+, top AS (SELECT product, bought_count FROM counts
+          ORDER BY bought_count DESC, CAST(product AS BLOB) LIMIT 12),
+both_ways AS (SELECT product_a AS product, product_b AS recommended, count FROM pairs WHERE count >= 2
+              UNION ALL
+              SELECT product_b, product_a, count FROM pairs WHERE count >= 2),
+ranked AS (SELECT t.product, t.bought_count, w.recommended, w.count,
+                  row_number() OVER (PARTITION BY t.product
+                                     ORDER BY w.count DESC, CAST(w.recommended AS BLOB)) AS rank
+           FROM top t JOIN both_ways w ON w.product = t.product)
+SELECT product, bought_count, CAST(rank AS INTEGER) AS rank, recommended, count,
+       round(count / bought_count, 3) AS confidence
+FROM ranked WHERE rank <= 4
+""")
+
+_SIGNALS = """
+, b AS (SELECT min(order_ts) AS t0, max(order_ts) AS t1,
+               floor((epoch_us(max(order_ts)) - epoch_us(min(order_ts))) / 86400000000) AS days
+        FROM sales),
+per AS (
+  SELECT product, sum(quantity) AS units, round(sum(total), 2) AS revenue,
+         greatest(any_value(days), 1) AS span_days,
+         coalesce(sum(quantity) FILTER (WHERE 3 * (epoch_us(order_ts) - epoch_us(t0)) <= epoch_us(t1) - epoch_us(t0)), 0) AS e,
+         coalesce(sum(quantity) FILTER (WHERE 3 * (epoch_us(t1) - epoch_us(order_ts)) <= epoch_us(t1) - epoch_us(t0)), 0) AS l,
+         arg_max(stock, (landed_at, file_name, line_no)) FILTER (WHERE stock IS NOT NULL) AS stock_on_hand,
+         any_value(t1 > t0) AS moving
+  FROM sales, b WHERE product IS NOT NULL GROUP BY product),
+sig AS (
+  SELECT product, CAST(units AS DOUBLE) AS units, CAST(revenue AS DOUBLE) AS revenue,
+         CAST(span_days AS BIGINT) AS span_days,
+         round(CAST(units AS DECIMAL(24,4)) / span_days, 3) AS vel,
+         CASE WHEN NOT moving THEN 0.0
+              WHEN e > 0 THEN CAST(round(CAST(l - e AS DECIMAL(24,4)) * 100 / e, 1) AS DOUBLE)
+              WHEN l > 0 THEN 100.0 ELSE 0.0 END AS momentum_pct,
+         stock_on_hand
+  FROM per),
+cov AS (
+  SELECT *, CAST(vel AS DOUBLE) AS velocity,
+         CASE WHEN vel > 0 AND stock_on_hand IS NOT NULL
+              THEN CAST(round(CAST(stock_on_hand AS DECIMAL(24,4)) / vel, 1) AS DOUBLE) END AS days_of_cover
+  FROM sig)
+"""
+
+PRODUCT_VELOCITY_SQL = _with(_SIGNALS + "SELECT product, units, revenue, velocity, span_days FROM cov")
+
+DEMAND_MOMENTUM_SQL = _with(_SIGNALS + "SELECT product, momentum_pct FROM cov")
+
+STOCK_COVER_SQL = _with(_SIGNALS + """
+SELECT product, CAST(stock_on_hand AS DOUBLE) AS stock_on_hand, days_of_cover FROM cov
+""")
+
+FAST_MOVERS_SQL = _with(_SIGNALS + """
+, top AS (SELECT *, row_number() OVER (ORDER BY velocity DESC, CAST(product AS BLOB)) AS pos
+          FROM cov ORDER BY velocity DESC, CAST(product AS BLOB) LIMIT 10)
+SELECT product, round(units, 2) AS units, round(revenue, 2) AS revenue, round(velocity, 2) AS velocity,
+       round(momentum_pct, 2) AS momentum_pct, round(CAST(stock_on_hand AS DOUBLE), 2) AS stock_on_hand,
+       round(days_of_cover, 2) AS days_of_cover, pos <= 5 AS is_fast_mover
+FROM top
+""")
+
+SLOW_MOVERS_SQL = _with(_SIGNALS + """
+, low AS (SELECT * FROM cov WHERE units > 0 ORDER BY velocity, CAST(product AS BLOB) LIMIT 10)
+SELECT product, round(units, 2) AS units, round(revenue, 2) AS revenue, round(velocity, 2) AS velocity,
+       round(momentum_pct, 2) AS momentum_pct, round(CAST(stock_on_hand AS DOUBLE), 2) AS stock_on_hand,
+       round(days_of_cover, 2) AS days_of_cover
+FROM low
+""")
+
+STOCKOUT_RISK_SQL = _with(_SIGNALS + """
+SELECT product, CAST(stock_on_hand AS DOUBLE) AS stock_on_hand, velocity, days_of_cover,
+       CASE WHEN days_of_cover <= 7 THEN 'critical' ELSE 'medium' END AS risk
+FROM cov WHERE days_of_cover <= 21 ORDER BY days_of_cover, CAST(product AS BLOB) LIMIT 10
+""")
+
+RESTOCK_PRIORITY_SQL = _with(_SIGNALS + """
+, hot AS (SELECT * FROM cov WHERE velocity > 0 AND momentum_pct >= 10
+          ORDER BY velocity DESC, momentum_pct DESC, CAST(product AS BLOB) LIMIT 10)
+SELECT product, round(velocity, 2) AS velocity, round(momentum_pct, 1) AS momentum_pct, 'restock' AS risk
+FROM hot
+""")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mizan.operators import basket, breakdowns, customers, inventory, kpis, timeseries
+from mizan.operators import basket, breakdowns, customers, findings, inventory, kpis, timeseries
 from mizan.plans.prepare import prepare_sales
 from mizan.sources.exports import read_table
 
@@ -217,3 +217,37 @@ def stockout_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restock_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.restock_priority(sales_of(spark, tables_dir))
+
+
+# -- findings --------------------------------------------------------------
+
+def return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.return_rate(sales_of(spark, tables_dir))
+
+
+def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.alert_feed(sales_of(spark, tables_dir))
+
+
+def kpi_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.kpi_health(sales_of(spark, tables_dir))
+
+
+def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.revenue_concentration(sales_of(spark, tables_dir))
+
+
+def latest_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.latest_month_growth(sales_of(spark, tables_dir))
+
+
+def dimension_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.dimension_extremes(sales_of(spark, tables_dir))
+
+
+def inactive_revenue_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.inactive_revenue_exposure(sales_of(spark, tables_dir))
+
+
+def sales_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.sales_insights(sales_of(spark, tables_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every session needs for correct results: UTC wall-clock
@@ -46,12 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that persist state (stream checkpoints, history tables, report
     tables) default to sub-folders of it, so every executor can reach them.
+    Only a local-mode session with no such folder gets a fresh one of its
+    own; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mizan-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job output"
-        )
     return path.rstrip("/")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mizan.operators.common import month_of, non_null, top_k
+from mizan.operators.common import non_null, scalar, top_k
 from mizan.plans.prepare import require
 
 GROUP = "_group"
@@ -38,6 +38,17 @@ def _finish(df: DataFrame, by: list[str] | None) -> DataFrame:
     return df if by else df.drop(GROUP)
 
 
+def _attach(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the columns of ``right`` (one row per group) to each row of
+    ``left`` of the same group. With a single group, ``right`` is one row
+    and comes in as a scalar subquery instead of a join on a constant."""
+    if keys != [GROUP]:
+        return left.join(right, keys)
+    cols = [c for c in right.columns if c != GROUP]
+    row = scalar(right.select(F.struct(*cols)))
+    return left.select("*", *[row[c].alias(c) for c in cols]).where(row.isNotNull())
+
+
 def daily_series(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Revenue per day for every date from each group's first to last sale.
 
@@ -87,7 +98,7 @@ def trend_model(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     keys = _keys(by)
     series = daily_series(sales, by)
     fit = _fit_model(series, keys).where(F.col("n") >= 2)
-    joined = series.join(fit.select(*keys, "slope", "intercept"), keys)
+    joined = _attach(series, fit.select(*keys, "slope", "intercept"), keys)
     fitted = F.col("slope") * F.col("x") + F.col("intercept")
     y = F.col("y").cast("double")
     wd = F.weekday("day")
@@ -98,7 +109,7 @@ def trend_model(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     raw = F.array(*[F.coalesce(F.col(f"w{k}"), F.lit(1.0)) for k in range(7)])
     mean_f = F.aggregate(raw, F.lit(0.0), lambda acc, v: acc + v) / 7
     factors = F.when(mean_f > 0, F.transform(raw, lambda v: v / mean_f)).otherwise(raw)
-    return fit.join(resid.select(*keys, "resid_std", factors.alias("factors")), keys)
+    return _attach(fit, resid.select(*keys, "resid_std", factors.alias("factors")), keys)
 
 
 def revenue_trend(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -184,9 +195,9 @@ def monthly_model(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     fit = series.groupBy(*keys).agg(
         F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
         F.count(F.lit(1)).alias("m"), F.max("month").alias("last_month"), F.avg("y").alias("mean_y"))
-    resid = series.join(fit.select(*keys, "slope", "intercept"), keys).groupBy(*keys).agg(
+    resid = _attach(series, fit.select(*keys, "slope", "intercept"), keys).groupBy(*keys).agg(
         F.stddev_pop(F.col("y") - (F.col("slope") * F.col("x") + F.col("intercept"))).alias("resid_std"))
-    return fit.join(resid, keys)
+    return _attach(fit, resid, keys)
 
 
 def forecast_monthly(sales: DataFrame, by: list[str] | None = None, months: int = 3,

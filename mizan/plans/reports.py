@@ -1,23 +1,28 @@
 """Whole report jobs: validate, bind, clean once, compute sections, write.
 
-The input export is read and cleaned once into a staged Parquet table in
-the shared folder; every section reads that table. Sections whose roles are
-missing or whose history is too short are recorded as unavailable instead
-of failing the job.
+The input export is read and cleaned once and kept with
+``persist(MEMORY_AND_DISK)`` while the sections are computed and written;
+a lost block is recomputed from the input, so losing an executor costs
+time, not results. The job unpersists it before returning, and what it
+returns reads the tables it wrote. Sections whose roles are missing or
+whose history is too short are recorded as unavailable instead of failing
+the job.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizan.operators import basket, breakdowns, customers, inventory, kpis, timeseries
 from mizan.plans.prepare import MissingRoleError, bind_roles, clean, conform, has
 from mizan.session import shared_dir
-from mizan.sinks.writers import snapshot_rows, stage, write_csv, write_history, write_table
+from mizan.sinks.writers import snapshot_rows, write_csv, write_history, write_table
 from mizan.sources.exports import read_table
 
 MAIN_EXPORT = "order_lines"
@@ -49,12 +54,18 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return (out_dir or f"{shared_dir(spark)}/mizan/{job}").rstrip("/")
 
 
-def staged_sales(spark: SparkSession, tables_dir: str, out: str, table: str = MAIN_EXPORT) -> DataFrame:
-    """Validate, bind roles by header, clean, and stage the sales table."""
+@contextmanager
+def cleaned_once(spark: SparkSession, tables_dir: str, table: str = MAIN_EXPORT) -> Iterator[DataFrame]:
+    """Validate, bind roles by header and clean the export, kept cached
+    for the duration of the ``with`` block."""
     raw = read_table(spark, tables_dir, table)
     validate(raw)
     mapping = bind_roles(raw)
-    return stage(spark, clean(conform(raw, mapping), mapping.derive_total), f"{out}/staged_sales")
+    sales = clean(conform(raw, mapping), mapping.derive_total).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield sales
+    finally:
+        sales.unpersist()
 
 
 def default_run_id(tables_dir: str) -> str:
@@ -119,7 +130,6 @@ def _inventory(sales: DataFrame) -> DataFrame:
 def export_report_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every report section of the export as its own table."""
     out = _out(spark, out_dir, "report_tables")
-    sales = staged_sales(spark, tables_dir, out)
     plan = [
         ("kpis", kpis.kpi_summary, _roles("total")),
         ("monthly_revenue", breakdowns.monthly_revenue, _roles("date", "total")),
@@ -135,14 +145,14 @@ def export_report_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
         ("fast_movers", inventory.fast_movers, _roles("product")),
         ("revenue_anomalies", timeseries.revenue_anomalies, _anomaly_history),
     ]
-    return _sections(spark, sales, f"{out}/sections", plan)
+    with cleaned_once(spark, tables_dir) as sales:
+        return _sections(spark, sales, f"{out}/sections", plan)
 
 
 def advanced_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast, basket rules, churn, anomalies and inventory from one
     cleaned read of the export, each written as a table."""
     out = _out(spark, out_dir, "advanced_report")
-    sales = staged_sales(spark, tables_dir, out)
     plan = [
         ("forecast", timeseries.forecast_revenue, _forecast_history),
         ("basket", basket.association_rules, _has_multi_item_order),
@@ -151,7 +161,8 @@ def advanced_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | N
         ("anomalies", timeseries.revenue_anomalies, _anomaly_history),
         ("inventory", _inventory, _roles("product")),
     ]
-    return _sections(spark, sales, f"{out}/sections", plan)
+    with cleaned_once(spark, tables_dir) as sales:
+        return _sections(spark, sales, f"{out}/sections", plan)
 
 
 DESCRIPTIVE_SECTIONS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
@@ -164,16 +175,25 @@ DESCRIPTIVE_SECTIONS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
 ]
 
 
-def snapshot(spark: SparkSession, sales: DataFrame, run_id: str, history: str) -> DataFrame:
-    """Write the descriptive sections under ``run_id`` in the history table
-    (one row per section, its rows as JSON) and return (run_id, section,
-    rows)."""
-    parts = []
+def write_sections(sales: DataFrame, folder: str) -> dict[str, str]:
+    """Write the descriptive sections as tables; return their paths."""
+    written = {}
     for name, build in DESCRIPTIVE_SECTIONS:
         try:
-            parts.append(snapshot_rows(build(sales)).withColumn("section", F.lit(name)))
+            df = build(sales)
         except MissingRoleError:
             continue
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        written[name] = f"{folder}/{name}"
+    return written
+
+
+def snapshot(spark: SparkSession, sections: dict[str, str], run_id: str, history: str) -> DataFrame:
+    """Append the written sections under ``run_id`` to the history table
+    (one row per section, its rows as JSON) and return (run_id, section,
+    rows). The sections are read back from their tables, not recomputed."""
+    parts = [snapshot_rows(spark.read.parquet(path)).withColumn("section", F.lit(name))
+             for name, path in sections.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -187,24 +207,23 @@ def run_snapshot(spark: SparkSession, tables_dir: str, run_id: str | None = None
     """Persist this run's descriptive results as history under ``run_id``;
     rerunning the same run replaces it and leaves other runs alone."""
     out = _out(spark, out_dir, "history")
-    sales = staged_sales(spark, tables_dir, out)
-    return snapshot(spark, sales, run_id or default_run_id(tables_dir), f"{out}/runs")
+    run_id = run_id or default_run_id(tables_dir)
+    with cleaned_once(spark, tables_dir) as sales:
+        sections = write_sections(sales, f"{out}/sections/{run_id}")
+    return snapshot(spark, sections, run_id, f"{out}/runs")
 
 
 def analyze_sales_export(spark: SparkSession, tables_dir: str, run_id: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """The whole descriptive job: validate, bind roles by header, clean
-    once, write the breakdown tables, append the results to the run
+    once, write the KPI row and breakdown tables, append them to the run
     history, and return the headline KPI row."""
     out = _out(spark, out_dir, "analyze")
-    sales = staged_sales(spark, tables_dir, out)
-    for name, build in DESCRIPTIVE_SECTIONS[1:]:
-        try:
-            write_table(build(sales), f"{out}/tables/{name}")
-        except MissingRoleError:
-            continue
-    snapshot(spark, sales, run_id or default_run_id(tables_dir), f"{out}/history")
-    return kpis.kpi_summary(sales)
+    run_id = run_id or default_run_id(tables_dir)
+    with cleaned_once(spark, tables_dir) as sales:
+        sections = write_sections(sales, f"{out}/tables")
+    snapshot(spark, sections, run_id, f"{out}/history")
+    return spark.read.parquet(sections["kpis"])
 
 
 def kpi_metric_rows(sales: DataFrame) -> DataFrame:
@@ -212,7 +231,14 @@ def kpi_metric_rows(sales: DataFrame) -> DataFrame:
     k = kpis.kpi_summary(sales)
     period = F.concat_ws(" → ", F.date_format("start_date", "yyyy-MM-dd"), F.date_format("end_date", "yyyy-MM-dd"))
     rows = [F.struct(F.lit("period").alias("metric"), period.alias("value"))]
-    rows += [F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")) for m in KPI_ORDER]
+    types = dict(k.dtypes)
+
+    def text(m: str):
+        # Doubles here carry at most two places; print them without exponent.
+        c = F.col(m).cast("decimal(38,2)") if types[m] == "double" else F.col(m)
+        return c.cast("string")
+
+    rows += [F.struct(F.lit(m).alias("metric"), text(m).alias("value")) for m in KPI_ORDER]
     return k.select(F.inline(F.array(*rows)))
 
 
@@ -220,7 +246,6 @@ def export_kpi_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Write the headline KPIs as one UTF-8 CSV file (metric,value) and
     return its rows."""
     out = _out(spark, out_dir, "kpi_csv")
-    sales = staged_sales(spark, tables_dir, out)
-    rows = kpi_metric_rows(sales)
-    write_csv(rows, f"{out}/kpis.csv")
+    with cleaned_once(spark, tables_dir) as sales:
+        write_csv(kpi_metric_rows(sales), f"{out}/kpis.csv")
     return spark.read.option("header", True).csv(f"{out}/kpis.csv")

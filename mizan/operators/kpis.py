@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mizan.functions.numeric import money, ratio
-from mizan.operators.common import scalar
+from mizan.operators.common import month_of, scalar, small_sorted
 from mizan.operators.customers import customer_rollup
 from mizan.plans.prepare import require
 
@@ -86,3 +86,12 @@ def approx_kpi_summary(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
         est("customer_id").alias("customers_estimate"),
         est("product").alias("products_estimate"),
     )
+
+
+def approx_monthly_active_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct buying customers per observed month: a fixed-size
+    HyperLogLog++ sketch per month instead of shuffling customer ids."""
+    require(sales, "date", "customer_id")
+    out = sales.groupBy(month_of().alias("month")).agg(
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"))
+    return small_sorted(out, "month")

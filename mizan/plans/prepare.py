@@ -124,3 +124,26 @@ def require(sales: DataFrame, *roles: str) -> None:
 
 def has(sales: DataFrame, *roles: str) -> bool:
     return all(column_of(r) in sales.columns for r in roles)
+
+
+def line_dates(raw: DataFrame, mapping: RoleMapping | None = None) -> DataFrame:
+    """Per export line (``file_name``, ``line_no``): the parsed order time
+    and whether the line is kept. Re-landed copies of a line (same file and
+    line number) give one row."""
+    mapping = mapping or bind_roles(raw)
+    lines = raw.select("file_name", "line_no", _q(mapping.get("date")).cast("string").alias("date")).distinct()
+    ts = parsing.order_timestamp("date")
+    return lines.select("file_name", "line_no", ts.alias("order_ts"), ts.isNotNull().alias("kept"))
+
+
+def line_measures(raw: DataFrame, mapping: RoleMapping | None = None) -> DataFrame:
+    """Per export line: the measures as numbers (plain signed decimals,
+    else 0) and the unit price (null when it does not parse), whatever the
+    line's date. Re-landed copies of a line give one row."""
+    mapping = mapping or bind_roles(raw)
+    texts = [_q(mapping.get(r)).cast("string").alias(r)
+             for r in ("quantity", "total", "discount_amount", "ad_spend", "unit_price")]
+    lines = raw.select("file_name", "line_no", *texts).distinct()
+    return lines.select("file_name", "line_no",
+                        *[parsing.measure(r).alias(r) for r in ("quantity", "total", "discount_amount", "ad_spend")],
+                        parsing.plain_decimal("unit_price").alias("unit_price"))

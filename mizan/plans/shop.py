@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mizan.operators import basket, breakdowns, customers, findings, inventory, kpis, timeseries
-from mizan.plans.prepare import prepare_sales
+from mizan.plans.prepare import line_dates, line_measures, prepare_sales
 from mizan.session import shared_dir
 from mizan.sources.exports import read_table
 from mizan.streaming import revenue as streams
@@ -25,6 +25,18 @@ def sales_of(spark: SparkSession, tables_dir: str, table: str = MAIN_EXPORT) ->
     return prepare_sales(read_table(spark, tables_dir, table))
 
 
+# -- cleaning --------------------------------------------------------------
+
+def clean_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each export line's parsed order time and whether it is kept."""
+    return line_dates(read_table(spark, tables_dir, MAIN_EXPORT))
+
+
+def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each export line's measures as numbers, whatever its date."""
+    return line_measures(read_table(spark, tables_dir, MAIN_EXPORT))
+
+
 # -- descriptive ----------------------------------------------------------
 
 def kpi_row(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,6 +95,10 @@ def approx_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.approx_kpi_summary(sales_of(spark, tables_dir))
 
 
+def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.approx_monthly_active_customers(sales_of(spark, tables_dir))
+
+
 # -- customers ------------------------------------------------------------
 
 def customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

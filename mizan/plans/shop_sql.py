@@ -278,3 +278,20 @@ RESTOCK_PRIORITY_SQL = _with(_SIGNALS + """
 SELECT product, round(velocity, 2) AS velocity, round(momentum_pct, 1) AS momentum_pct, 'restock' AS risk
 FROM hot
 """)
+
+
+CLEAN_ORDER_DATES_SQL = _with("""
+SELECT DISTINCT file_name, line_no, order_ts, order_ts IS NOT NULL AS kept FROM lines
+""")
+
+COERCE_MEASURES_SQL = r"""
+WITH l AS (SELECT DISTINCT file_name, line_no, quantity, total_price, discount, ad_spend, unit_price
+           FROM order_lines)
+SELECT file_name, line_no,
+  CASE WHEN regexp_full_match(quantity, '-?[0-9]+(\.[0-9]+)?') THEN CAST(quantity AS DECIMAL(18,4)) ELSE 0 END AS quantity,
+  CASE WHEN regexp_full_match(total_price, '-?[0-9]+(\.[0-9]+)?') THEN CAST(total_price AS DECIMAL(18,4)) ELSE 0 END AS total,
+  CASE WHEN regexp_full_match(discount, '-?[0-9]+(\.[0-9]+)?') THEN CAST(discount AS DECIMAL(18,4)) ELSE 0 END AS discount_amount,
+  CASE WHEN regexp_full_match(ad_spend, '-?[0-9]+(\.[0-9]+)?') THEN CAST(ad_spend AS DECIMAL(18,4)) ELSE 0 END AS ad_spend,
+  CASE WHEN regexp_full_match(unit_price, '-?[0-9]+(\.[0-9]+)?') THEN CAST(unit_price AS DECIMAL(18,4)) END AS unit_price
+FROM l
+"""

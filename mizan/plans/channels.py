@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mizan.functions.numeric import money, ratio
 from mizan.plans.prepare import bind_roles, clean, conform
-from mizan.session import shared_dir
+from mizan.session import default_output
 from mizan.sources.exports import EXPORT_TABLES, read_table
 
 CANONICAL_COLUMNS = ["channel", "file_name", "line_no", "order_id", "order_ts", "customer_id",
@@ -53,7 +53,7 @@ def canonical_sales(spark: SparkSession, tables_dir: str,
 def multi_channel_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the canonical table partitioned by channel, with the role
     mapping used per table beside it, and return the canonical rows."""
-    out_dir = (out_dir or f"{shared_dir(spark)}/mizan/multi_channel_sales").rstrip("/")
+    out_dir = (out_dir or default_output(spark, "multi_channel_sales", tables_dir)).rstrip("/")
     canon = canonical_sales(spark, tables_dir).select(*CANONICAL_COLUMNS)
     (canon.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("channel").parquet(f"{out_dir}/sales"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mizan.operators import basket, breakdowns, customers, inventory, kpis, timeseries
 from mizan.plans.prepare import MissingRoleError, bind_roles, clean, conform, has
-from mizan.session import shared_dir
+from mizan.session import default_output
 from mizan.sinks.writers import snapshot_rows, write_csv, write_history, write_table
 from mizan.sources.exports import read_table
 
@@ -50,8 +50,8 @@ def validate(raw: DataFrame) -> None:
         raise InvalidInputError("the table has no rows")
 
 
-def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return (out_dir or f"{shared_dir(spark)}/mizan/{job}").rstrip("/")
+def _out(spark: SparkSession, out_dir: str | None, job: str, tables_dir: str) -> str:
+    return (out_dir or default_output(spark, job, tables_dir)).rstrip("/")
 
 
 @contextmanager
@@ -129,7 +129,7 @@ def _inventory(sales: DataFrame) -> DataFrame:
 
 def export_report_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every report section of the export as its own table."""
-    out = _out(spark, out_dir, "report_tables")
+    out = _out(spark, out_dir, "report_tables", tables_dir)
     plan = [
         ("kpis", kpis.kpi_summary, _roles("total")),
         ("monthly_revenue", breakdowns.monthly_revenue, _roles("date", "total")),
@@ -152,7 +152,7 @@ def export_report_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
 def advanced_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast, basket rules, churn, anomalies and inventory from one
     cleaned read of the export, each written as a table."""
-    out = _out(spark, out_dir, "advanced_report")
+    out = _out(spark, out_dir, "advanced_report", tables_dir)
     plan = [
         ("forecast", timeseries.forecast_revenue, _forecast_history),
         ("basket", basket.association_rules, _has_multi_item_order),
@@ -206,7 +206,7 @@ def run_snapshot(spark: SparkSession, tables_dir: str, run_id: str | None = None
                  out_dir: str | None = None) -> DataFrame:
     """Persist this run's descriptive results as history under ``run_id``;
     rerunning the same run replaces it and leaves other runs alone."""
-    out = _out(spark, out_dir, "history")
+    out = _out(spark, out_dir, "history", tables_dir)
     run_id = run_id or default_run_id(tables_dir)
     with cleaned_once(spark, tables_dir) as sales:
         sections = write_sections(sales, f"{out}/sections/{run_id}")
@@ -218,7 +218,7 @@ def analyze_sales_export(spark: SparkSession, tables_dir: str, run_id: str | Non
     """The whole descriptive job: validate, bind roles by header, clean
     once, write the KPI row and breakdown tables, append them to the run
     history, and return the headline KPI row."""
-    out = _out(spark, out_dir, "analyze")
+    out = _out(spark, out_dir, "analyze", tables_dir)
     run_id = run_id or default_run_id(tables_dir)
     with cleaned_once(spark, tables_dir) as sales:
         sections = write_sections(sales, f"{out}/tables")
@@ -245,7 +245,7 @@ def kpi_metric_rows(sales: DataFrame) -> DataFrame:
 def export_kpi_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the headline KPIs as one UTF-8 CSV file (metric,value) and
     return its rows."""
-    out = _out(spark, out_dir, "kpi_csv")
+    out = _out(spark, out_dir, "kpi_csv", tables_dir)
     with cleaned_once(spark, tables_dir) as sales:
         write_csv(kpi_metric_rows(sales), f"{out}/kpis.csv")
     return spark.read.option("header", True).csv(f"{out}/kpis.csv")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mizan.operators import basket, breakdowns, customers, findings, inventory, kpis, timeseries
 from mizan.plans.prepare import line_dates, line_measures, prepare_sales
-from mizan.session import shared_dir
+from mizan.session import default_output
 from mizan.sources.exports import read_table
 from mizan.streaming import revenue as streams
 
@@ -275,11 +275,11 @@ def sales_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_daily_revenue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily revenue kept by a restartable stream over the export."""
-    out = (out_dir or f"{shared_dir(spark)}/mizan/streaming_daily_revenue").rstrip("/")
+    out = (out_dir or default_output(spark, "streaming_daily_revenue", tables_dir)).rstrip("/")
     return streams.stream_daily_revenue(spark, tables_dir, out, file_glob=f"{MAIN_EXPORT}.parquet")
 
 
 def streaming_monthly_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly revenue and distinct orders kept by a restartable stream."""
-    out = (out_dir or f"{shared_dir(spark)}/mizan/streaming_monthly_orders").rstrip("/")
+    out = (out_dir or default_output(spark, "streaming_monthly_orders", tables_dir)).rstrip("/")
     return streams.stream_monthly_orders(spark, tables_dir, out, file_glob=f"{MAIN_EXPORT}.parquet")

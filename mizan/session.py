@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,3 +59,11 @@ def shared_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mizan-"))
         path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
+
+
+def default_output(spark: SparkSession, job: str, source: str) -> str:
+    """Default output folder of a writing job: under the shared folder, per
+    job and per input location, so state such as a stream checkpoint or the
+    list of landed files never carries over from one input to another."""
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/mizan/{job}/{digest}"

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -30,6 +31,8 @@ KPI_ORDER = ["total_revenue", "total_orders", "total_customers", "total_products
              "avg_items_per_order", "repeat_customer_rate", "churn_rate", "active_customers",
              "inactive_customers"]
 SECTION_SCHEMA = "section string, available boolean, rows bigint"
+# Independent sections are submitted as concurrent Spark jobs.
+CONCURRENT_SECTIONS = 4
 
 
 class InvalidInputError(ValueError):
@@ -62,6 +65,8 @@ def cleaned_once(spark: SparkSession, tables_dir: str, table: str = MAIN_EXPORT)
     validate(raw)
     mapping = bind_roles(raw)
     sales = clean(conform(raw, mapping), mapping.derive_total).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fill the cache once, before sections start reading it concurrently.
+    sales.count()
     try:
         yield sales
     finally:
@@ -72,19 +77,28 @@ def default_run_id(tables_dir: str) -> str:
     return "run-" + hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def _concurrently(tasks: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark jobs from a few driver threads, so small
+    sections share the cluster instead of queueing one after another."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_SECTIONS) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def _sections(spark: SparkSession, sales: DataFrame, out: str,
               plan: list[tuple[str, Callable[[DataFrame], DataFrame], Callable[[DataFrame], bool]]]
               ) -> DataFrame:
     """Write each available section; return (section, available, rows)."""
-    rows = []
-    for name, build, available in plan:
+    def run(name: str, build: Callable[[DataFrame], DataFrame],
+            available: Callable[[DataFrame], bool]) -> tuple[str, bool, int]:
         try:
             ok = available(sales)
             df = build(sales) if ok else None
         except MissingRoleError:
             ok, df = False, None
         n = write_table(df, f"{out}/{name}") if ok else 0
-        rows.append((name, bool(ok), int(n)))
+        return name, bool(ok), int(n)
+
+    rows = _concurrently([lambda p=p: run(*p) for p in plan])
     return spark.createDataFrame(rows, SECTION_SCHEMA)
 
 
@@ -177,15 +191,16 @@ DESCRIPTIVE_SECTIONS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
 
 def write_sections(sales: DataFrame, folder: str) -> dict[str, str]:
     """Write the descriptive sections as tables; return their paths."""
-    written = {}
-    for name, build in DESCRIPTIVE_SECTIONS:
+    def run(name: str, build: Callable[[DataFrame], DataFrame]) -> tuple[str, str | None]:
         try:
             df = build(sales)
         except MissingRoleError:
-            continue
+            return name, None
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        written[name] = f"{folder}/{name}"
-    return written
+        return name, f"{folder}/{name}"
+
+    done = _concurrently([lambda p=p: run(*p) for p in DESCRIPTIVE_SECTIONS])
+    return {name: path for name, path in done if path is not None}
 
 
 def snapshot(spark: SparkSession, sections: dict[str, str], run_id: str, history: str) -> DataFrame:
@@ -249,3 +264,4 @@ def export_kpi_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     with cleaned_once(spark, tables_dir) as sales:
         write_csv(kpi_metric_rows(sales), f"{out}/kpis.csv")
     return spark.read.option("header", True).csv(f"{out}/kpis.csv")
+

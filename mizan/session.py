@@ -66,3 +66,11 @@ def default_output(spark: SparkSession, job: str, source: str) -> str:
     list of landed files never carries over from one input to another."""
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/mizan/{job}/{digest}"
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Order times are wall-clock texts without a zone; every day boundary
+    and 24-hour period in the reports is computed in UTC, so the jobs pin
+    the session time zone to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

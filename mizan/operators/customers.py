@@ -4,9 +4,9 @@ Three notions of "days since last purchase" coexist on purpose, each from a
 different report: activity (30 days before the latest order time), RFM
 recency (whole 24-hour periods, plus one) and churn recency (calendar days).
 
-``max_ts`` is the latest order time in the data, never the clock. It comes
-from the same per-customer aggregate as the profiles (the null customer
-included), as a scalar subquery, so the table is scanned once for both.
+``max_ts`` is the latest order time in the data (lines without a customer
+included), never the clock. It is a scalar subquery over a global ``max``:
+partial maxima per partition and one tiny final step, no keyed shuffle.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ DAY_MICROS = 86_400_000_000
 
 
 def customer_rollup(sales: DataFrame, *aggs: Column) -> tuple[DataFrame, Column]:
-    """Group lines by customer (null included) and return the non-null
-    customers with ``last_order`` and the given aggregates, plus ``max_ts``.
+    """Group lines by customer and return the non-null customers with
+    ``last_order`` and the given aggregates, plus ``max_ts``.
     """
     require(sales, "customer_id", "date")
-    grouped = sales.groupBy("customer_id").agg(F.max("order_ts").alias("last_order"), *aggs)
-    max_ts = scalar(grouped.agg(F.max("last_order")))
-    return non_null(grouped, "customer_id"), max_ts
+    grouped = non_null(sales, "customer_id").groupBy("customer_id").agg(
+        F.max("order_ts").alias("last_order"), *aggs)
+    max_ts = scalar(sales.agg(F.max("order_ts")))
+    return grouped, max_ts
 
 
 def _orders(sales: DataFrame) -> Column:

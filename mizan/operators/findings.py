@@ -76,16 +76,20 @@ def alert_feed(sales: DataFrame, critical_churn: float = 50, warning_churn: floa
     return kpi.select(F.inline(F.when(F.size(fired) > 0, fired).otherwise(ok)))
 
 
-def kpi_health(sales: DataFrame, good_repeat: float = 30, warn_churn: float = 40) -> DataFrame:
-    """Dashboard badges: repeat rate good above ``good_repeat``; churn a
+def health_badges(kpi_row: DataFrame, good_repeat: float = 30, warn_churn: float = 40) -> DataFrame:
+    """Badges for a KPI row: repeat rate good above ``good_repeat``; churn a
     warning above ``warn_churn``."""
-    k = kpis.kpi_summary(sales)
     rows = F.array(
         F.struct(F.lit("repeat_customer_rate").alias("metric"), F.col("repeat_customer_rate").alias("value"),
                  F.when(F.col("repeat_customer_rate") > good_repeat, "good").otherwise("warn").alias("status")),
         F.struct(F.lit("churn_rate").alias("metric"), F.col("churn_rate").alias("value"),
                  F.when(F.col("churn_rate") > warn_churn, "warn").otherwise("good").alias("status")))
-    return k.select(F.inline(rows))
+    return kpi_row.select(F.inline(rows))
+
+
+def kpi_health(sales: DataFrame, good_repeat: float = 30, warn_churn: float = 40) -> DataFrame:
+    """Dashboard badges for the repeat rate and the churn rate."""
+    return health_badges(kpis.kpi_summary(sales), good_repeat, warn_churn)
 
 
 def _top_products_facts(sales: DataFrame) -> DataFrame:

@@ -84,10 +84,5 @@ def test_top_customer_name_is_first_line_in_file_order(spark):
 def test_health_badge_thresholds(spark, repeat, churn, statuses):
     from pyspark.sql import functions as F
     row = spark.range(1).select(F.lit(repeat).alias("repeat_customer_rate"), F.lit(churn).alias("churn_rate"))
-    original = kpis.kpi_summary
-    try:
-        kpis.kpi_summary = lambda _s: row
-        got = {r.metric: r.status for r in findings.kpi_health(row).collect()}
-    finally:
-        kpis.kpi_summary = original
+    got = {r.metric: r.status for r in findings.health_badges(row).collect()}
     assert (got["repeat_customer_rate"], got["churn_rate"]) == statuses

@@ -164,17 +164,22 @@ def dimension_extremes(sales: DataFrame, category_gap: float = 3.0) -> DataFrame
     return out
 
 
-def inactive_revenue_exposure(sales: DataFrame, winback_share: float = 0.1) -> DataFrame:
-    """Revenue per customer, times the inactive customers, and the share a
-    win-back campaign might recover."""
-    k = kpis.kpi_summary(sales)
+def _exposure(winback_share: float = 0.1) -> tuple[Column, Column, Column]:
+    """Revenue per customer, potential loss and win-back estimate, as
+    columns over a KPI row (decimal arithmetic, 2 places each)."""
     rpc = F.when(F.col("total_customers") > 0,
                  F.round(F.col("total_revenue").cast(_DEC) / F.col("total_customers"), 2)).otherwise(0)
     loss = F.round(rpc * F.col("inactive_customers"), 2)
-    return k.select(rpc.cast("double").alias("revenue_per_customer"),
-                    loss.cast("double").alias("potential_loss"),
-                    F.round(loss * F.lit(winback_share).cast("decimal(4,2)"), 2).cast("double")
-                    .alias("winback_estimate"))
+    winback = F.round(loss * F.lit(winback_share).cast("decimal(4,2)"), 2)
+    return rpc.cast("double"), loss.cast("double"), winback.cast("double")
+
+
+def inactive_revenue_exposure(sales: DataFrame, winback_share: float = 0.1) -> DataFrame:
+    """Revenue per customer, times the inactive customers, and the share a
+    win-back campaign might recover."""
+    rpc, loss, winback = _exposure(winback_share)
+    return kpis.kpi_summary(sales).select(rpc.alias("revenue_per_customer"), loss.alias("potential_loss"),
+                                          winback.alias("winback_estimate"))
 
 
 def _finding(section: str, code: str, subject: Column | None, value: Column | None,
@@ -204,10 +209,9 @@ def sales_insights(sales: DataFrame) -> DataFrame:
     ext = dimension_extremes(sales)
     cat = scalar(ext.where(F.col("dimension") == "category").select(F.struct("*")))
     reg = scalar(ext.where(F.col("dimension") == "region").select(F.struct("*")))
-    exposure = scalar(inactive_revenue_exposure(sales).select(F.struct("*")))
 
     churn, repeat = F.col("churn_rate"), F.col("repeat_customer_rate")
-    rpc = exposure["revenue_per_customer"]
+    rpc, potential_loss, winback = _exposure()
     has_top = top.isNotNull() & (top["n"] >= 1)
     top3_pct = ratio(top["top3"], F.col("total_revenue"), 1, 100, F.lit(0.0))
 
@@ -225,7 +229,7 @@ def sales_insights(sales: DataFrame) -> DataFrame:
         F.when(cat.isNotNull(), _finding("insights", "weakest_category", cat["worst"], cat["worst_revenue"])),
     ]
     problems = [
-        F.when(churn > 50, _finding("problems", "churn_severe", None, exposure["potential_loss"]))
+        F.when(churn > 50, _finding("problems", "churn_severe", None, potential_loss))
          .when(churn > 30, _finding("problems", "churn_moderate", None, churn)),
         F.when(repeat < 25, _finding("problems", "low_repeat_rate", None, repeat)),
         F.when(F.col("avg_items_per_order") < 1.5,
@@ -238,7 +242,7 @@ def sales_insights(sales: DataFrame) -> DataFrame:
     found = F.array_compact(F.array(*problems))
     none = F.array(_finding("problems", "none", None, None))
     actions = [
-        F.when(F.lit(True), _finding("actions", "win_back", None, exposure["winback_estimate"], "high")),
+        F.when(F.lit(True), _finding("actions", "win_back", None, winback, "high")),
         F.when(F.lit(True), _finding("actions", "cross_sell", None, F.col("avg_items_per_order"), "high")),
         F.when(has_top & (top["n"] >= 2), _finding(
             "actions", "promote_top_products",

@@ -116,16 +116,24 @@ def campaign_roas(sales: DataFrame) -> DataFrame:
     )
 
 
+def share_of(breakdown: DataFrame, key: str, measure: str, places: int = 2) -> DataFrame:
+    """Each member's percent share of the summed ``measure`` of a breakdown
+    (categories by revenue, segments or churn tiers by customers): the
+    grand total is a scalar subquery, null when it is 0."""
+    grand = scalar(breakdown.agg(F.sum(measure)))
+    share = F.when(grand != 0, F.round(
+        F.try_divide(F.col(measure).cast("decimal(24,4)") * F.lit(100), grand.cast("decimal(24,4)")),
+        places).cast("double"))
+    return breakdown.select(key, measure, share.alias("share_pct"))
+
+
 def share_of_total(sales: DataFrame, dimension: str = "category") -> DataFrame:
     """Each member's rounded revenue and its percent share of the members'
     summed rounded revenue (2 places); null when that sum is 0."""
     require(sales, dimension, "total")
     per = non_null(sales, dimension).groupBy(dimension).agg(F.round(_revenue(), 2).alias("rev"))
-    grand = scalar(per.agg(F.sum("rev")))
-    share = F.when(grand != 0, F.round(
-        F.try_divide(F.col("rev").cast("decimal(24,4)") * F.lit(100), grand.cast("decimal(24,4)")),
-        2).cast("double"))
-    return per.select(dimension, F.col("rev").cast("double").alias("revenue"), share.alias("share_pct"))
+    out = share_of(per, dimension, "rev")
+    return out.select(dimension, F.col("rev").cast("double").alias("revenue"), "share_pct")
 
 
 def category_monthly_revenue(sales: DataFrame) -> DataFrame:

@@ -79,3 +79,15 @@ def test_insights_have_three_sections(spark):
     rows = findings.sales_insights(sales).collect()
     assert {r.section for r in rows} == {"insights", "problems", "actions"}
     assert {r.code for r in rows if r.section == "actions"} >= {"win_back", "cross_sell"}
+
+
+def test_share_of_segments_and_tiers(spark):
+    from tests.test_customers import _sales as customer_sales
+    from mizan.operators import customers
+    sales = customer_sales(spark)
+    tiers = customers.churn_tier_distribution(customers.churn_risk_scores(sales))
+    got = {r.risk_tier: r.share_pct for r in breakdowns.share_of(tiers, "risk_tier", "customers").collect()}
+    assert got == {"high": 50.0, "medium": 25.0, "low": 25.0}
+    segments = customers.rfm_segment_counts(sales)
+    got = {r.segment: r.share_pct for r in breakdowns.share_of(segments, "segment", "customers").collect()}
+    assert got == {"at_risk": 25.0, "loyal_high_value": 25.0, "regular": 50.0}

@@ -98,18 +98,22 @@ def trend_model(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     keys = _keys(by)
     series = daily_series(sales, by)
     fit = _fit_model(series, keys).where(F.col("n") >= 2)
-    joined = _attach(series, fit.select(*keys, "slope", "intercept"), keys)
+    # The fit's columns ride along into the residual aggregate, so the
+    # series and the fit are each computed once.
+    joined = _attach(series, fit.drop("n"), keys)
     fitted = F.col("slope") * F.col("x") + F.col("intercept")
     y = F.col("y").cast("double")
     wd = F.weekday("day")
     per_weekday = [
         F.avg(F.when((wd == k) & (fitted > 0), y / fitted)).alias(f"w{k}") for k in range(7)
     ]
-    resid = joined.groupBy(*keys).agg(F.stddev_pop(y - fitted).alias("resid_std"), *per_weekday)
+    carried = [F.first(c).alias(c) for c in ("slope", "intercept", "n", "last_day", "mean_y")]
+    model = joined.groupBy(*keys).agg(*carried, F.stddev_pop(y - fitted).alias("resid_std"), *per_weekday)
     raw = F.array(*[F.coalesce(F.col(f"w{k}"), F.lit(1.0)) for k in range(7)])
     mean_f = F.aggregate(raw, F.lit(0.0), lambda acc, v: acc + v) / 7
     factors = F.when(mean_f > 0, F.transform(raw, lambda v: v / mean_f)).otherwise(raw)
-    return _attach(fit, resid.select(*keys, "resid_std", factors.alias("factors")), keys)
+    return model.select(*keys, "slope", "intercept", "n", "last_day", "mean_y", "resid_std",
+                        factors.alias("factors"))
 
 
 def revenue_trend(sales: DataFrame, by: list[str] | None = None) -> DataFrame:

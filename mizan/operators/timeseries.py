@@ -267,15 +267,19 @@ def rolling_zscore(sales: DataFrame, by: list[str] | None = None, baseline: str
 
 
 def revenue_anomalies(sales: DataFrame, threshold: float = 2.5, high: float = 3.5, k: int = 15,
-                      baseline: str = "prior") -> DataFrame:
+                      baseline: str = "prior", by: list[str] | None = None) -> DataFrame:
     """Days whose |z| against the baseline window reaches ``threshold``:
     severity high from ``high``, spike or drop by sign; the ``k`` largest
-    rounded |z|, ties to the earlier day."""
+    rounded |z| (per group when ``by`` is given), ties to the earlier day."""
     frame = (-6, 0) if baseline == "inclusive" else (-7, -1)
-    s = _scored(sales, frame, None, 14, 3).where(F.abs("z") >= threshold)
+    keys = _keys(by)
+    s = _scored(sales, frame, by, 14, 3).where(F.abs("z") >= threshold)
     out = s.select(
-        "day", F.round("value", 2).alias("value"), F.round("expected", 2).alias("expected"),
+        *keys, "day", F.round("value", 2).alias("value"), F.round("expected", 2).alias("expected"),
         F.round("z", 2).alias("z_score"),
         F.when(F.col("z") > 0, "spike").otherwise("drop").alias("direction"),
         F.when(F.abs("z") >= high, "high").otherwise("medium").alias("severity"))
-    return top_k(out, k, F.desc(F.abs("z_score")), F.asc("day"))
+    if not by:
+        return top_k(out.drop(GROUP), k, F.desc(F.abs("z_score")), F.asc("day"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(F.abs("z_score")), F.asc("day")))
+    return out.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")

@@ -71,3 +71,11 @@ def channel_kpi_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("customer_id").alias("total_customers"))
     return per.select("channel", money("rev").alias("total_revenue"), "total_orders", "total_customers",
                       ratio("rev", "total_orders", 2, default=F.lit(0.0)).alias("avg_order_value"))
+
+
+def channel_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and distinct orders per sales channel and month, to compare
+    the channels' trends on one canonical table."""
+    canon = canonical_sales(spark, tables_dir)
+    return canon.groupBy("channel", F.date_format("order_ts", "yyyy-MM").alias("month")).agg(
+        money(F.sum("total")).alias("revenue"), F.count_distinct("order_id").alias("orders"))

@@ -179,6 +179,12 @@ def revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.revenue_anomalies(sales_of(spark, tables_dir))
 
 
+def regional_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue anomalies per region, each region against its own seven
+    prior days: a drop in one region can hide inside the total."""
+    return timeseries.revenue_anomalies(sales_of(spark, tables_dir), by=["region"])
+
+
 def regional_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 90-day daily forecast per region, each from its own series;
     regions whose series spans fewer than 21 days give no rows."""

@@ -41,3 +41,16 @@ def test_upload_audit_rerun_adds_nothing(spark, data_root, scratch):
     intake.upload_intake(spark, tables, scratch).collect()
     audit = spark.read.parquet(f"{scratch}/manifest")
     assert audit.count() == first == audit.select("file_id").distinct().count()
+
+
+def test_channel_monthly_revenue_matches_each_export(spark, data_root):
+    from mizan.operators import breakdowns
+    from mizan.plans.prepare import prepare_sales
+    from mizan.sources.exports import read_table
+    tables = f"{data_root}/sf0.001"
+    got = {(r.channel, r.month): (r.revenue, r.orders) for r in channels.channel_monthly_revenue(spark, tables).collect()}
+    for t in ("order_lines", "shop_export", "arabic_lines"):
+        sales = prepare_sales(read_table(spark, tables, t))
+        rev = {r.month: r.revenue for r in breakdowns.monthly_revenue(sales).collect()}
+        orders = {r.month: r.orders for r in breakdowns.monthly_orders(sales).collect()}
+        assert {m: v for (c, m), v in got.items() if c == t} == {m: (rev[m], orders[m]) for m in rev}

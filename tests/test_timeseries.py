@@ -66,3 +66,12 @@ def test_regional_forecast_runs_per_region(spark):
     sales = sales_frame(spark, ["order_ts", "region", "total"], rows)
     got = T.forecast_daily(sales, by=["region"], min_days=21)
     assert {r.region: r["count"] for r in got.groupBy("region").count().collect()} == {"N": 90, "S": 90}
+
+
+def test_regional_anomalies_score_each_region_alone(spark):
+    values = [90 if i % 2 == 0 else 110 for i in range(13)] + [500]
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(days=i), "N", v) for i, v in enumerate(values)]
+    rows += [(dt.datetime(2024, 1, 1) + dt.timedelta(days=i), "S", 1000 + i) for i in range(14)]
+    sales = sales_frame(spark, ["order_ts", "region", "total"], rows)
+    got = [(r.region, r.day, r.direction) for r in T.revenue_anomalies(sales, by=["region"]).collect()]
+    assert got == [("N", dt.date(2024, 1, 14), "spike")]

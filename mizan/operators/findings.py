@@ -55,7 +55,8 @@ def alert_feed(sales: DataFrame, critical_churn: float = 50, warning_churn: floa
     churn scores when it is 0. The drop is the first ``drop`` among the
     revenue anomalies in their order (largest |z| first).
     """
-    kpi = kpis.kpi_summary(sales)
+    # Only the churn rate of the KPI row is needed: the activity aggregate.
+    activity = customers.customer_activity(sales)
     high_pct = scalar(customers.churn_summary(customers.churn_risk_scores(sales)).select("high_risk_pct"))
     anomalies = timeseries.revenue_anomalies(sales).where(F.col("direction") == "drop")
     drop = scalar(anomalies.agg(F.min_by(F.struct("z_score", "severity"),
@@ -73,7 +74,7 @@ def alert_feed(sales: DataFrame, critical_churn: float = 50, warning_churn: floa
     )
     fired = F.array_compact(rules)
     ok = F.array(_alert("ok", "ok", F.lit(None)))
-    return kpi.select(F.inline(F.when(F.size(fired) > 0, fired).otherwise(ok)))
+    return activity.select(F.inline(F.when(F.size(fired) > 0, fired).otherwise(ok)))
 
 
 def health_badges(kpi_row: DataFrame, good_repeat: float = 30, warn_churn: float = 40) -> DataFrame:

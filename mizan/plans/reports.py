@@ -57,14 +57,25 @@ def _out(spark: SparkSession, out_dir: str | None, job: str, tables_dir: str) ->
     return (out_dir or default_output(spark, job, tables_dir)).rstrip("/")
 
 
+# Canonical columns each report job reads; only these are cached.
+DESCRIPTIVE_COLUMNS = ("order_ts", "order_id", "customer_id", "customer_name", "product", "category",
+                       "quantity", "total", "region", "row_seq")
+REPORT_COLUMNS = DESCRIPTIVE_COLUMNS + ("campaign", "ad_spend", "stock")
+PREDICTIVE_COLUMNS = ("order_ts", "order_id", "customer_id", "product", "quantity", "total", "stock", "row_seq")
+KPI_COLUMNS = ("order_ts", "order_id", "customer_id", "product", "quantity", "total")
+
+
 @contextmanager
-def cleaned_once(spark: SparkSession, tables_dir: str, table: str = MAIN_EXPORT) -> Iterator[DataFrame]:
-    """Validate, bind roles by header and clean the export, kept cached
-    for the duration of the ``with`` block."""
+def cleaned_once(spark: SparkSession, tables_dir: str, columns: tuple[str, ...],
+                 table: str = MAIN_EXPORT) -> Iterator[DataFrame]:
+    """Validate, bind roles by header and clean the export, and keep the
+    given canonical columns (those the export has) cached for the duration
+    of the ``with`` block."""
     raw = read_table(spark, tables_dir, table)
     validate(raw)
     mapping = bind_roles(raw)
-    sales = clean(conform(raw, mapping), mapping.derive_total).persist(StorageLevel.MEMORY_AND_DISK)
+    sales = clean(conform(raw, mapping), mapping.derive_total)
+    sales = sales.select(*[c for c in columns if c in sales.columns]).persist(StorageLevel.MEMORY_AND_DISK)
     # Fill the cache once, before sections start reading it concurrently.
     sales.count()
     try:
@@ -159,7 +170,7 @@ def export_report_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
         ("fast_movers", inventory.fast_movers, _roles("product")),
         ("revenue_anomalies", timeseries.revenue_anomalies, _anomaly_history),
     ]
-    with cleaned_once(spark, tables_dir) as sales:
+    with cleaned_once(spark, tables_dir, REPORT_COLUMNS) as sales:
         return _sections(spark, sales, f"{out}/sections", plan)
 
 
@@ -175,7 +186,7 @@ def advanced_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | N
         ("anomalies", timeseries.revenue_anomalies, _anomaly_history),
         ("inventory", _inventory, _roles("product")),
     ]
-    with cleaned_once(spark, tables_dir) as sales:
+    with cleaned_once(spark, tables_dir, PREDICTIVE_COLUMNS) as sales:
         return _sections(spark, sales, f"{out}/sections", plan)
 
 
@@ -223,7 +234,7 @@ def run_snapshot(spark: SparkSession, tables_dir: str, run_id: str | None = None
     rerunning the same run replaces it and leaves other runs alone."""
     out = _out(spark, out_dir, "history", tables_dir)
     run_id = run_id or default_run_id(tables_dir)
-    with cleaned_once(spark, tables_dir) as sales:
+    with cleaned_once(spark, tables_dir, DESCRIPTIVE_COLUMNS) as sales:
         sections = write_sections(sales, f"{out}/sections/{run_id}")
     return snapshot(spark, sections, run_id, f"{out}/runs")
 
@@ -235,7 +246,7 @@ def analyze_sales_export(spark: SparkSession, tables_dir: str, run_id: str | Non
     history, and return the headline KPI row."""
     out = _out(spark, out_dir, "analyze", tables_dir)
     run_id = run_id or default_run_id(tables_dir)
-    with cleaned_once(spark, tables_dir) as sales:
+    with cleaned_once(spark, tables_dir, DESCRIPTIVE_COLUMNS) as sales:
         sections = write_sections(sales, f"{out}/tables")
     snapshot(spark, sections, run_id, f"{out}/history")
     return spark.read.parquet(sections["kpis"])
@@ -261,7 +272,7 @@ def export_kpi_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Write the headline KPIs as one UTF-8 CSV file (metric,value) and
     return its rows."""
     out = _out(spark, out_dir, "kpi_csv", tables_dir)
-    with cleaned_once(spark, tables_dir) as sales:
+    with cleaned_once(spark, tables_dir, KPI_COLUMNS) as sales:
         write_csv(kpi_metric_rows(sales), f"{out}/kpis.csv")
     return spark.read.option("header", True).csv(f"{out}/kpis.csv")
 

@@ -40,12 +40,18 @@ class Words:
     ends: np.ndarray
     splits: np.ndarray
     hashes: np.ndarray
+    sums: np.ndarray
 
     @property
     def rows(self) -> np.ndarray:
         """For each word, its row within the slice."""
         return np.repeat(np.arange(self.last - self.first), np.diff(self.splits))
 
+    def part_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the bytes between offsets, the same wherever they stand."""
+        inverses = _power_tables(len(self.data) + 1)[1]
+        return mix((self.sums[ends] - self.sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+
     @property
     def room(self) -> np.ndarray:
         """For each word, how many words its document still has, itself included."""
@@ -100,11 +106,17 @@ def word_slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
         begins[heads], closes[tails] = inside[heads], inside[tails]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-        powers, inverses = _power_tables(len(data) + 1)
+        powers = _power_tables(len(data) + 1)[0]
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
-        yield Words(first, last, data, starts, ends, np.searchsorted(starts, offsets), hashes)
+        words = Words(first, last, data, starts, ends, np.searchsorted(starts, offsets), starts, sums)
+        words.hashes = words.part_hashes(starts, ends)
+        yield words
+
+
+def hash_word(word: str) -> np.uint64:
+    """The hash that :func:`word_slices` gives a word."""
+    return next(word_slices(pa.array([word]))).hashes[0]
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -137,7 +137,7 @@ def _windows(index: ItemIndex, groups: np.ndarray, words: Words) -> tuple[np.nda
 def _leaks(index: ItemIndex):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, out = column(batch, "doc_id"), []
+            ids, row_keys, out = column(batch, "doc_id"), column(batch, "row_key").to_numpy(), []
             for words in word_slices(column(batch, "text"), lower=True):
                 hashes = _bare_words(words)
                 rows, lengths, starts = _windows(index, gram_hashes(hashes, GROUP), words)
@@ -158,9 +158,9 @@ def _leaks(index: ItemIndex):
                         if not distance:
                             break
                     if best[0] <= allowed:
-                        out.append((ids[words.first + row].as_py(), int(index.ids[i]), best[1], best[0], len(item)))
-            names = ["doc_id", "item_id", "first_word", "edits", "item_words"]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*out) if out else [[]] * 5)], names)
+                        out.append((ids[words.first + row].as_py(), int(row_keys[words.first + row]), int(index.ids[i]), best[1], best[0], len(item)))
+            names = ["doc_id", "row_key", "item_id", "first_word", "edits", "item_words"]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*out) if out else [[]] * 6)], names)
 
     return run
 
@@ -170,8 +170,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> DataF
     item's words changed, left out or added.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of
-    ``items`` (all ids bigint). Returns ``doc_id``, ``item_id``,
-    ``first_word`` (near where it starts), ``edits`` and ``item_words``, one row for each pair;
+    ``items`` (all ids bigint). Returns ``doc_id``,
+    ``row_key`` (hash of id and text), ``item_id``, ``first_word`` (near where it starts), ``edits`` and ``item_words``, one row for each pair;
     repeated rows give repeated pairs. Null texts, items without id and items
     under five words match nothing. Items are searched for in sets of about
     ``INDEX_WORDS`` words, one pass over the documents each, so the index that
@@ -184,8 +184,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> DataF
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").toPandas()
         index = build_index(own["item_id"].tolist(), own["text"].tolist(), edits)
-        leaks = docs.select("doc_id", "text").mapInArrow(
-            _leaks(index), "doc_id bigint, item_id bigint, first_word bigint, edits bigint, item_words bigint")
+        leaks = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text").mapInArrow(
+            _leaks(index), "doc_id bigint, row_key bigint, item_id bigint, first_word bigint, edits bigint, item_words bigint")
         found = leaks if found is None else found.union(leaks)
     return found
 

@@ -109,14 +109,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: fl
 
     Reads ``doc_id``, ``text`` and ``source``. Sources, ordered by code point
     with null last, take ``weights`` in turn. Returns one row per input row:
-    ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words of its
+    ``doc_id``, ``row_key`` (hash of id and text), ``size`` (words), ``source_size``, ``target`` (words of its
     source in the mix), ``copies`` and ``taken`` (words). A null or empty text
     has size 0 and takes no words; repeated rows each count. Reruns agree.
     """
     sized = saved(docs.select(
-        "doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(RANK_PARTS)).alias("part")))
+        "doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+        .withColumn("part", F.pmod("row_key", F.lit(RANK_PARTS))))
     parts = saved(sized.groupBy("source_key", "size", "part").agg(F.count("*").alias("documents")))
     counts = parts.groupBy("source_key", "size").agg(F.sum("documents").alias("documents"))
     targets = saved(source_targets(counts.groupBy("source_key").agg(
@@ -128,10 +128,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: fl
     ahead = Window.partitionBy("source_key", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("source_key", "size", "part", F.coalesce(F.sum("documents").over(ahead), F.lit(0)).alias("offset"))
     shares = offsets.join(copies, ["source_key", "size"])
-    rank = F.col("offset") + F.row_number().over(Window.partitionBy("source_key", "size", "part").orderBy("doc_id"))
+    rank = F.col("offset") + F.row_number().over(Window.partitionBy("source_key", "size", "part").orderBy("row_key"))
     each = F.floor(F.col("copies") / F.col("documents")) + (rank <= F.col("copies") % F.col("documents")).cast("long")
     return (sized.join(shares, ["source_key", "size", "part"]).withColumn("copies", each)
-            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "row_key", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

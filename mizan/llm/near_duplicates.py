@@ -259,7 +259,7 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = SHINGLE, percent: int
     ``percent`` per cent, directly or over other documents.
 
     Reads ``doc_id`` (a bigint) and ``text``; A-Z are folded. Returns one row
-    per input row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest
+    per input row: ``doc_id``, ``row_key`` (hash of id and text), ``n_shingles``, ``component_id`` (smallest
     doc_id reached, its own included) and ``kept`` (true for that document).
     Null and empty texts have no shingles and are linked with nothing; repeated
     rows fall into one class; rows without doc_id take part, and a class of
@@ -291,9 +291,9 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = SHINGLE, percent: int
     rooted = rooted.select("set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(least, "root").select("set_key", "component_id")
-    return (entries.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
+    return (entries.select("doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
             .join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id"))
+            .select("doc_id", "row_key", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id"))
                     .otherwise(F.col("component_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

@@ -140,8 +140,8 @@ def _cut(window: int, anchor: int):
                 part = batch.slice(words.first, words.last - words.first)
                 extra = [pa.array(np.diff(words.splits)), pa.array(removed, pa.int64()), pa.array(kept, pa.string()),
                          pa.array(spans, pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64())])))]
-                yield pa.RecordBatch.from_arrays([column(part, "doc_id"), *extra],
-                                                 ["doc_id", "n_words", "n_removed", "kept_text", "spans"])
+                yield pa.RecordBatch.from_arrays([column(part, "doc_id"), column(part, "row_key"), *extra],
+                                                 ["doc_id", "row_key", "n_words", "n_removed", "kept_text", "spans"])
 
     return run
 
@@ -157,7 +157,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     also starts anywhere else in ``docs``, the same document included.
 
     Reads ``doc_id`` (a bigint) and ``text``; other columns are ignored.
-    Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``,
+    Returns one row per input row: ``doc_id``, ``row_key`` (hash of id and
+    text), ``n_words``, ``n_removed``,
     ``kept_text`` (kept words joined by one space) and ``spans`` (word ranges
     that were cut). Null and empty texts have no words and keep an empty text;
     repeated rows are copies of each other, so both lose their stretches; a
@@ -172,7 +173,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     stretches = marked.mapInArrow(_stretches(window, anchor), place)
     return marked.join(_occurring_once(stretches, "lone_stretches"), "row_key", "left").mapInArrow(
         _cut(window, anchor),
-        "doc_id bigint, n_words bigint, n_removed bigint, kept_text string, "
+        "doc_id bigint, row_key bigint, n_words bigint, n_removed bigint, kept_text string, "
         "spans array<struct<first_word: bigint, end_word: bigint>>")
 
 

@@ -159,21 +159,14 @@ def learn_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
     return ToxicityModel(features, weights, bias, terms)
 
 
-def _scores(model: ToxicityModel):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for words in word_slices(column(batch, "text"), lower=True):
-                rows, found = _features(words, model.terms)
-                known, places = _places(model.features, found)
-                scores[words.first:words.last] = np.bincount(
-                    rows[known], weights=model.weights[places], minlength=words.last - words.first)
-            scores = 1 / (1 + np.exp(-np.clip(scores + model.bias, -30, 30)))
-            keep = [i for i, name in enumerate(batch.schema.names) if name != "scored_text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), pa.array(scores)],
-                                             [*(batch.schema.names[i] for i in keep), "toxicity"])
-
-    return run
+def _batch_scores(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    scores = np.zeros(len(texts))
+    for words in word_slices(texts, lower=True):
+        rows, found = _features(words, model.terms)
+        known, places = _places(model.features, found)
+        scores[words.first:words.last] = np.bincount(
+            rows[known], weights=model.weights[places], minlength=words.last - words.first)
+    return 1 / (1 + np.exp(-np.clip(scores + model.bias, -30, 30)))
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, may_learn: Column, rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -187,18 +180,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``toxicity`` (0 to 1) of every row, from the whole text.
     Null and empty texts get the score of a text without known words; repeated
     rows get the same score each."""
-    return docs.select("doc_id", F.col("text").alias("text")).mapInArrow(
-        _with_id_only(model), "doc_id bigint, toxicity double")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [column(batch, "doc_id"), pa.array(_batch_scores(model, column(batch, "text")))], ["doc_id", "toxicity"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, toxicity double")
 
 
-def _with_id_only(model: ToxicityModel):
-    score = _scores(model)
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below ``threshold``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in score(batches):
-            yield batch.select(["doc_id", "toxicity"])
+        for batch in batches:
+            yield batch.filter(pa.array(_batch_scores(model, column(batch, "text")) < threshold))
 
-    return run
+    return docs.mapInArrow(run, docs.schema)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

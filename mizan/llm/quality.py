@@ -82,7 +82,7 @@ def _sample_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([column(batch, "quality"), pa.array(rows, pa.binary())], ["quality", "features"])
 
 
-def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 200) -> np.ndarray:
+def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 80) -> np.ndarray:
     """Logistic regression by accelerated gradient steps; the last weight is the bias."""
     x = np.hstack((x, np.ones((len(x), 1), np.float32)))
     rate = 4 / max(1e-6, float((x**2).sum(1).mean()))

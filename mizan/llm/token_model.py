@@ -70,8 +70,13 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
-    """The bounded tables that every task needs, from the counts of all words."""
-    top = counts.orderBy(F.desc("n"), "word").limit(COUNT_TABLE).toPandas()
+    """The bounded tables that every task needs, from the counts of all words.
+    Words are listed by bands of frequency, as far as whole bands fit."""
+    band = F.floor(8 * F.log2("n"))
+    bands = counts.groupBy(band.alias("band")).count().orderBy(F.desc("band")).toPandas()
+    fitting = bands["band"][bands["count"].cumsum() <= COUNT_TABLE]
+    top = counts.where(band >= int(fitting.min())).toPandas() if len(fitting) else counts.limit(0).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     own = top[:ENTRIES - ENDINGS - 2]
     sums = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
     n, types = np.zeros(ENDINGS), np.zeros(ENDINGS)

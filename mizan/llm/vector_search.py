@@ -144,7 +144,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller id. ``share`` is the part of all entries that a query looks at,
     at least a thousand. Every entry is indexed; only the codebooks come from
-    up to ``sample_rows`` rows. Rows without id, and vectors that are null,
+    about ``sample_rows`` rows. Rows without id, and vectors that are null,
     zero, hold a null or non-finite number, or lack the most common length,
     take no part. An empty table gives no rows.
     """
@@ -155,7 +155,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     width, total = widths["width"], widths["count"]
     entries, asked = (x.where(usable).where(F.size("embedding") == width).select("vec_id", "embedding") for x in (vectors, queries))
-    sample = entries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
+    sample = entries.where(F.pmod(F.xxhash64("vec_id"), F.lit(total)) < sample_rows).toPandas()
     sample = np.array(sample["embedding"].tolist(), np.float64)
     half = width // 2
     books = codebook(sample[:, :half], centroids), codebook(sample[:, half:], centroids)

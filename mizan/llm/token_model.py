@@ -211,7 +211,7 @@ def _score(vocabulary, tables):
                 tokens, before, earlier, rows = _sequence(words, entries)
                 logs = (near[before, tokens] + far[earlier, tokens] + bias[tokens] - sums[before, earlier]) / np.log(10)
                 size, owner = words.last - words.first, words.rows
-                add = lambda at, values: np.bincount(at, weights=values, minlength=size)
+                add = lambda at, values: np.bincount(at, weights=values, minlength=size).astype(float)
                 listed = np.log10(np.maximum(counts, 0) + 1.0)
                 shared = entries < 2 + ENDINGS
                 score = add(rows, logs) + add(owner[shared], (listed - known.ending_mass[np.minimum(entries, ENDINGS + 1) - 2])[shared])

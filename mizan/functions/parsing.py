@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,4)"
 
 # A plain signed decimal: optional minus, digits, optional point and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # The order-date formats the shop exports, tried in this order. Each is
 # gated by its exact shape; the parser itself rejects impossible dates.

@@ -224,7 +224,7 @@ def snapshot(spark: SparkSession, sections: dict[str, str], run_id: str, history
     for p in parts[1:]:
         out = out.unionByName(p)
     write_history(out.select("section", "rows", "rows_json"), history, run_id)
-    return (spark.read.parquet(history).where(F.col("run_id") == run_id)
+    return (spark.read.schema("rows bigint, section string, run_id string").parquet(history).where(F.col("run_id") == run_id)
             .select("run_id", "section", F.col("rows").cast("bigint").alias("rows")))
 
 

@@ -18,6 +18,8 @@ from mizan.sources.exports import read_table
 from mizan.streaming import revenue as streams
 
 MAIN_EXPORT = "order_lines"
+# As a pattern, the path may name one file or a folder of part files to a stream.
+MAIN_EXPORT_PATTERN = f"{MAIN_EXPORT}[.]parquet"
 
 
 def sales_of(spark: SparkSession, tables_dir: str, table: str = MAIN_EXPORT) -> DataFrame:
@@ -281,11 +283,11 @@ def sales_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_daily_revenue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily revenue kept by a restartable stream over the export."""
-    out = (out_dir or default_output(spark, "streaming_daily_revenue", tables_dir)).rstrip("/")
-    return streams.stream_daily_revenue(spark, tables_dir, out, file_glob=f"{MAIN_EXPORT}.parquet")
+    out = (out_dir or default_output(spark, "daily_revenue_stream", tables_dir)).rstrip("/")
+    return streams.stream_daily_revenue(spark, f"{tables_dir}/{MAIN_EXPORT_PATTERN}", out)
 
 
 def streaming_monthly_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly revenue and distinct orders kept by a restartable stream."""
-    out = (out_dir or default_output(spark, "streaming_monthly_orders", tables_dir)).rstrip("/")
-    return streams.stream_monthly_orders(spark, tables_dir, out, file_glob=f"{MAIN_EXPORT}.parquet")
+    out = (out_dir or default_output(spark, "monthly_orders_stream", tables_dir)).rstrip("/")
+    return streams.stream_monthly_orders(spark, f"{tables_dir}/{MAIN_EXPORT_PATTERN}", out)

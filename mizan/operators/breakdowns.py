@@ -7,10 +7,10 @@ DECIMAL and rounded half up to 2 places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mizan.functions.numeric import money, ratio
+from mizan.functions.numeric import OPERAND, money, ratio
 from mizan.operators.common import month_of, non_null, scalar, small_sorted, top_k
 from mizan.plans.prepare import require
 
@@ -26,6 +26,20 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
     return small_sorted(out, "month")
 
 
+def revenue_restatement(sales: DataFrame) -> DataFrame:
+    """How each month's revenue grew as its lines landed: what every landing
+    month added, what was known by then, and its percentage of the month's
+    whole revenue (null when that is 0)."""
+    require(sales, "date", "total")
+    landed = sales.groupBy(month_of().alias("month"), month_of("landed_at").alias("as_of")).agg(
+        _revenue().alias("added"))
+    month = Window.partitionBy("month")
+    known = landed.select("*", F.sum("added").over(month.orderBy("as_of")).cast(OPERAND).alias("known"),
+                          F.sum("added").over(month).cast(OPERAND).alias("whole"))
+    return known.select("month", "as_of", money("added").alias("added"), money("known").alias("known"),
+                        money(F.try_divide(F.col("known") * 100, F.col("whole"))).alias("known_pct"))
+
+
 def monthly_orders(sales: DataFrame) -> DataFrame:
     """Distinct non-null orders per observed month; an order whose lines
     fall in two months counts in both."""

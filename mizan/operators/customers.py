@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mizan.functions.numeric import money, ratio
-from mizan.operators.common import non_null, scalar, top_k
+from mizan.operators.common import MONTH_FORMAT, non_null, scalar, top_k
 from mizan.plans.prepare import require
 
 DAY_MICROS = 86_400_000_000
@@ -55,18 +55,22 @@ def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
     first line in file order (even a null one) and first and last order day."""
     require(sales, "customer_id", "total")
     aggs = [money(F.sum("total")).alias("total_spent")]
-    if "customer_name" in sales.columns:
-        order_key = "row_seq" if "row_seq" in sales.columns else "order_ts"
-        aggs.append(F.min_by("customer_name", order_key).alias("customer_name"))
     if "order_id" in sales.columns:
         aggs.append(F.count_distinct("order_id").alias("order_count"))
     if "order_ts" in sales.columns:
         aggs += [F.to_date(F.min("order_ts")).alias("first_order"),
                  F.to_date(F.max("order_ts")).alias("last_order")]
-    prof = non_null(sales, "customer_id").groupBy("customer_id").agg(*aggs)
-    cols = ["customer_id"] + [c for c in ("customer_name", "total_spent", "order_count",
-                                          "first_order", "last_order") if c in prof.columns]
-    return top_k(prof.select(*cols), k, F.desc("total_spent"), F.asc("customer_id"))
+    best = (F.desc("total_spent"), F.asc("customer_id"))
+    top = top_k(non_null(sales, "customer_id").groupBy("customer_id").agg(*aggs), k, *best)
+    if "customer_name" not in sales.columns:
+        return top
+    # Text in an aggregate makes Spark sort its input, so names are looked up
+    # for the ``k`` customers found, which are few enough to broadcast.
+    order_key = "row_seq" if "row_seq" in sales.columns else "order_ts"
+    named = sales.join(F.broadcast(top.select("customer_id")), "customer_id", "left_semi").groupBy("customer_id").agg(
+        F.min_by("customer_name", order_key).alias("customer_name"))
+    rest = [c for c in top.columns if c != "customer_id"]
+    return top_k(top.join(named, "customer_id").select("customer_id", "customer_name", *rest), k, *best)
 
 
 def customer_activity(sales: DataFrame, window_days: int = 30) -> DataFrame:
@@ -196,3 +200,29 @@ def churn_summary(scores: DataFrame) -> DataFrame:
         ratio("high_risk", "total_customers", 1, 100, F.lit(0.0)).alias("high_risk_pct"),
         money(F.coalesce("at_risk", F.lit(0))).alias("revenue_at_risk"),
     )
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """For the customers won in each month, how many bought again in every
+    later month up to the latest one, and for how much.
+
+    The lines shrink to one row per customer and month first; a cohort is
+    then one row holding a map as long as the calendar, from which its months
+    without purchases are filled in."""
+    require(sales, "customer_id", "date", "total")
+    spent = non_null(sales, "customer_id").groupBy("customer_id", F.trunc("order_ts", "month").alias("month")).agg(
+        F.sum("total").alias("revenue"))
+    won = spent.withColumn("won", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = won.groupBy("won", F.months_between("month", "won").cast("int").alias("since")).agg(
+        F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue"))
+    cohorts = cells.groupBy("won").agg(F.map_from_entries(F.collect_list(
+        F.struct("since", F.struct("active", "revenue")))).alias("months"))
+    latest = scalar(sales.agg(F.trunc(F.max("order_ts"), "month")))
+    filled = cohorts.select("won", "months", F.col("months")[0]["active"].alias("cohort_size"), F.explode(
+        F.sequence(F.lit(0), F.months_between(latest, "won").cast("int"))).alias("months_since"))
+    cell = F.col("months")[F.col("months_since")]
+    active = F.coalesce(cell["active"], F.lit(0))
+    return filled.select(
+        F.date_format("won", MONTH_FORMAT).alias("cohort"), "months_since", "cohort_size",
+        active.alias("active_customers"), ratio(active, "cohort_size", 1, 100).alias("retention_pct"),
+        F.coalesce(money(cell["revenue"]), F.lit(0.0)).alias("revenue"))

@@ -59,18 +59,21 @@ def daily_series(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     keys = _keys(by)
     daily = _grouped(sales, by).groupBy(*keys, F.to_date("order_ts").alias("day")).agg(
         F.sum("total").alias("y"))
-    bounds = daily.groupBy(*keys).agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        F.count(F.lit(1)).alias("days_with_lines"))
-    calendar = bounds.select(
-        *keys, "first_day", "days_with_lines",
-        (F.datediff("last_day", "first_day") + 1).alias("n"),
-        F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    return calendar.join(daily, keys + ["day"], "left").select(
+    # Every sold day also stands for the empty days up to the next one, so the
+    # lines are read once and nothing is joined.
+    group = Window.partitionBy(*keys)
+    known = daily.where("day IS NOT NULL").select(
+        *keys, "y", F.col("day").alias("sold"), F.lead("day").over(group.orderBy("day")).alias("next"),
+        F.min("day").over(group).alias("first_day"), F.max("day").over(group).alias("last_day"),
+        F.count(F.lit(1)).over(group).alias("days_with_lines"))
+    until = F.coalesce(F.date_sub("next", 1), F.col("sold"))
+    filled = known.select("*", F.explode(F.sequence("sold", until)).alias("day"))
+    return filled.select(
         *keys, "day",
-        F.coalesce("y", F.lit(0).cast("decimal(28,4)")).alias("y"),
+        F.when(F.col("day") == F.col("sold"), F.coalesce("y", F.lit(0))).otherwise(F.lit(0))
+        .cast("decimal(28,4)").alias("y"),
         F.datediff("day", "first_day").alias("x"),
-        "n", "days_with_lines")
+        (F.datediff("last_day", "first_day") + 1).alias("n"), "days_with_lines")
 
 
 def daily_revenue(sales: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -49,6 +49,10 @@ def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.monthly_revenue(sales_of(spark, tables_dir))
 
 
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.revenue_restatement(sales_of(spark, tables_dir))
+
+
 def monthly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.monthly_orders(sales_of(spark, tables_dir))
 
@@ -107,6 +111,10 @@ def customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_stats(sales_of(spark, tables_dir))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.cohort_retention(sales_of(spark, tables_dir))
+
+
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.top_customers(sales_of(spark, tables_dir))
 
@@ -207,6 +215,10 @@ def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket.product_pair_counts(sales_of(spark, tables_dir))
 
 
+def product_pair_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.product_pair_counts_by_month(sales_of(spark, tables_dir))
+
+
 def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket.association_rules(sales_of(spark, tables_dir))
 

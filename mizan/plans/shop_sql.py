@@ -295,3 +295,41 @@ SELECT file_name, line_no,
   CASE WHEN regexp_full_match(unit_price, '-?[0-9]+(\.[0-9]+)?') THEN CAST(unit_price AS DECIMAL(18,4)) END AS unit_price
 FROM l
 """
+
+REVENUE_RESTATEMENT_SQL = _with("""
+, landed AS (SELECT strftime(order_ts, '%Y-%m') AS month, strftime(landed_at, '%Y-%m') AS as_of, sum(total) AS added
+             FROM sales GROUP BY 1, 2),
+known AS (SELECT a.month, a.as_of, any_value(a.added) AS added,
+                 sum(b.added) FILTER (WHERE a.as_of IS NOT DISTINCT FROM b.as_of OR b.as_of IS NULL OR b.as_of < a.as_of)
+                   AS known,
+                 sum(b.added) AS whole
+          FROM landed a JOIN landed b USING (month) GROUP BY 1, 2)
+SELECT month, as_of, CAST(round(added, 2) AS DOUBLE) AS added, CAST(round(known, 2) AS DOUBLE) AS known,
+       CASE WHEN whole <> 0 THEN round(known * 100 / whole, 2) END AS known_pct
+FROM known
+""")
+
+COHORT_RETENTION_SQL = _with("""
+, won AS (SELECT customer_id, date_trunc('month', min(order_ts)) AS won FROM sales
+          WHERE customer_id IS NOT NULL GROUP BY 1),
+grid AS (SELECT won, count(*) AS cohort_size,
+                unnest(range(0, datediff('month', won, (SELECT max(order_ts) FROM sales)) + 1)) AS months_since
+         FROM won GROUP BY won),
+bought AS (SELECT won, datediff('month', won, order_ts) AS months_since,
+                  count(DISTINCT customer_id) AS active, sum(total) AS revenue
+           FROM sales JOIN won USING (customer_id) GROUP BY 1, 2)
+SELECT strftime(won, '%Y-%m') AS cohort, CAST(months_since AS INTEGER) AS months_since, cohort_size,
+       coalesce(active, 0) AS active_customers, round(coalesce(active, 0) * 100 / cohort_size, 1) AS retention_pct,
+       CAST(round(coalesce(revenue, 0), 2) AS DOUBLE) AS revenue
+FROM grid LEFT JOIN bought USING (won, months_since)
+""")
+
+PRODUCT_PAIR_COUNTS_BY_MONTH_SQL = _with("""
+, orders AS (SELECT order_id, strftime(min(order_ts), '%Y-%m') AS month FROM sales
+             WHERE order_id IS NOT NULL GROUP BY 1),
+bought AS (SELECT DISTINCT order_id, product FROM sales WHERE order_id IS NOT NULL AND product IS NOT NULL)
+SELECT month, a.product AS product_a, b.product AS product_b, count(*) AS count
+FROM bought a JOIN bought b ON a.order_id = b.order_id AND CAST(a.product AS BLOB) < CAST(b.product AS BLOB)
+     JOIN orders o ON o.order_id = a.order_id
+GROUP BY ALL
+""")

@@ -12,9 +12,12 @@ the job.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +26,14 @@ from pyspark.sql import functions as F
 from mizan.operators import basket, breakdowns, customers, inventory, kpis, timeseries
 from mizan.plans.prepare import MissingRoleError, bind_roles, clean, conform, has
 from mizan.session import default_output
-from mizan.sinks.writers import snapshot_rows, write_csv, write_history, write_table
+from mizan.sinks.writers import json_rows, write_csv, write_history, write_note, write_table
 from mizan.sources.exports import read_table
 
 MAIN_EXPORT = "order_lines"
 KPI_ORDER = ["total_revenue", "total_orders", "total_customers", "total_products", "avg_order_value",
              "avg_items_per_order", "repeat_customer_rate", "churn_rate", "active_customers",
              "inactive_customers"]
-SECTION_SCHEMA = "section string, available boolean, rows bigint"
+SECTION_SCHEMA = "section string, available boolean, rows bigint, note string"
 # Independent sections are submitted as concurrent Spark jobs.
 CONCURRENT_SECTIONS = 4
 
@@ -96,50 +99,57 @@ def _concurrently(tasks: list[Callable[[], object]]) -> list[object]:
 
 
 def _sections(spark: SparkSession, sales: DataFrame, out: str,
-              plan: list[tuple[str, Callable[[DataFrame], DataFrame], Callable[[DataFrame], bool]]]
+              plan: list[tuple[str, Callable[[DataFrame], DataFrame], Callable[[DataFrame], str | None]]]
               ) -> DataFrame:
-    """Write each available section; return (section, available, rows)."""
+    """Write each section, or a note of what it lacks, and a ``status``
+    table of all notes; return (section, available, rows)."""
     def run(name: str, build: Callable[[DataFrame], DataFrame],
-            available: Callable[[DataFrame], bool]) -> tuple[str, bool, int]:
+            lacks: Callable[[DataFrame], str | None]) -> tuple[str, bool, int, str | None]:
         try:
-            ok = available(sales)
-            df = build(sales) if ok else None
-        except MissingRoleError:
-            ok, df = False, None
-        n = write_table(df, f"{out}/{name}") if ok else 0
-        return name, bool(ok), int(n)
+            note = lacks(sales)
+            result = build(sales) if note is None else None
+        except MissingRoleError as missing:
+            note = str(missing)
+        if note is not None:
+            write_note(spark, note, f"{out}/{name}")
+            return name, False, 0, note
+        return name, True, int(write_table(result, f"{out}/{name}")), None
 
     rows = _concurrently([lambda p=p: run(*p) for p in plan])
-    return spark.createDataFrame(rows, SECTION_SCHEMA)
+    status = spark.createDataFrame(rows, SECTION_SCHEMA)
+    status.write.mode("overwrite").parquet(f"{out}/status")
+    return status.drop("note")
 
 
-def _always(_sales: DataFrame) -> bool:
-    return True
+def _roles(*roles: str) -> Callable[[DataFrame], str | None]:
+    def lacks(sales: DataFrame) -> str | None:
+        missing = [r for r in roles if not has(sales, r)]
+        return f"no column for {', '.join(missing)}" if missing else None
 
+    return lacks
 
-def _roles(*roles: str) -> Callable[[DataFrame], bool]:
-    return lambda sales: has(sales, *roles)
 
-
-def _forecast_history(sales: DataFrame, min_days: int = 21, min_months: int = 4) -> bool:
-    if not has(sales, "date", "total"):
-        return False
+def _forecast_history(sales: DataFrame, min_days: int = 21, min_months: int = 4) -> str | None:
+    if missing := _roles("date", "total")(sales):
+        return missing
     row = sales.agg(F.datediff(F.to_date(F.max("order_ts")), F.to_date(F.min("order_ts"))).alias("span"),
                     F.count_distinct(F.trunc("order_ts", "month")).alias("months")).first()
-    return row is not None and row["span"] is not None and (row["span"] + 1 >= min_days
-                                                            or row["months"] >= min_months)
+    if row["span"] is not None and (row["span"] + 1 >= min_days or row["months"] >= min_months):
+        return None
+    return f"under {min_days} days and under {min_months} months of sales"
 
 
-def _has_multi_item_order(sales: DataFrame) -> bool:
-    if not has(sales, "order_id", "product"):
-        return False
-    return basket.basket_summary(sales).first()["multi_item_orders"] > 0
+def _multi_item_order(sales: DataFrame) -> str | None:
+    if missing := _roles("order_id", "product")(sales):
+        return missing
+    return None if basket.basket_summary(sales).first()["multi_item_orders"] > 0 else "no order with two products"
 
 
-def _anomaly_history(sales: DataFrame, min_days: int = 14) -> bool:
-    if not has(sales, "date", "total"):
-        return False
-    return sales.agg(F.count_distinct(F.to_date("order_ts"))).first()[0] >= min_days
+def _anomaly_history(sales: DataFrame, min_days: int = 14) -> str | None:
+    if missing := _roles("date", "total")(sales):
+        return missing
+    days = sales.agg(F.count_distinct(F.to_date("order_ts"))).first()[0]
+    return None if days >= min_days else f"under {min_days} days with sales"
 
 
 def _has_stock_values(sales: DataFrame) -> bool:
@@ -164,7 +174,7 @@ def export_report_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
         ("top_customers", customers.top_customers, _roles("customer_id", "total")),
         ("campaign_roas", breakdowns.campaign_roas, _roles("campaign", "total")),
         ("forecast", timeseries.forecast_revenue, _forecast_history),
-        ("association_rules", basket.association_rules, _has_multi_item_order),
+        ("association_rules", basket.association_rules, _multi_item_order),
         ("at_risk_customers", lambda s: customers.at_risk_customers(customers.churn_risk_scores(s)),
          _roles("customer_id", "date")),
         ("fast_movers", inventory.fast_movers, _roles("product")),
@@ -180,7 +190,7 @@ def advanced_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = _out(spark, out_dir, "advanced_report", tables_dir)
     plan = [
         ("forecast", timeseries.forecast_revenue, _forecast_history),
-        ("basket", basket.association_rules, _has_multi_item_order),
+        ("basket", basket.association_rules, _multi_item_order),
         ("churn", lambda s: customers.at_risk_customers(customers.churn_risk_scores(s)),
          _roles("customer_id", "date")),
         ("anomalies", timeseries.revenue_anomalies, _anomaly_history),
@@ -201,31 +211,35 @@ DESCRIPTIVE_SECTIONS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
 
 
 def write_sections(sales: DataFrame, folder: str) -> dict[str, str]:
-    """Write the descriptive sections as tables; return their paths."""
+    """Write the descriptive sections as tables (a note where a column is
+    missing); return the paths of those with results."""
     def run(name: str, build: Callable[[DataFrame], DataFrame]) -> tuple[str, str | None]:
+        path = f"{folder}/{name}"
         try:
             df = build(sales)
-        except MissingRoleError:
+        except MissingRoleError as missing:
+            write_note(sales.sparkSession, str(missing), path)
             return name, None
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        return name, f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return name, path
 
     done = _concurrently([lambda p=p: run(*p) for p in DESCRIPTIVE_SECTIONS])
     return {name: path for name, path in done if path is not None}
 
 
 def snapshot(spark: SparkSession, sections: dict[str, str], run_id: str, history: str) -> DataFrame:
-    """Append the written sections under ``run_id`` to the history table
-    (one row per section, its rows as JSON) and return (run_id, section,
-    rows). The sections are read back from their tables, not recomputed."""
-    parts = [snapshot_rows(spark.read.parquet(path)).withColumn("section", F.lit(name))
-             for name, path in sections.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    write_history(out.select("section", "rows", "rows_json"), history, run_id)
-    return (spark.read.schema("rows bigint, section string, run_id string").parquet(history).where(F.col("run_id") == run_id)
-            .select("run_id", "section", F.col("rows").cast("bigint").alias("rows")))
+    """Put the written sections under ``run_id`` into the history: their
+    rows, as JSON, into ``<history>_rows`` and a row count per section into
+    ``history``. Returns (run_id, section, rows). The sections are read back
+    from their tables, not recomputed."""
+    tables = {name: spark.read.parquet(path) for name, path in sections.items()}
+    rows = reduce(DataFrame.unionByName, [json_rows(t).withColumn("section", F.lit(n)) for n, t in tables.items()])
+    counts = reduce(DataFrame.unionByName, [t.agg(F.count(F.lit(1)).alias("rows")).withColumn("section", F.lit(n))
+                                            for n, t in tables.items()])
+    write_history(rows, f"{history}_rows", run_id)
+    write_history(counts, history, run_id)
+    return (spark.read.schema("rows bigint, section string, run_id string").parquet(history)
+            .where(F.col("run_id") == run_id).select("run_id", "section", "rows"))
 
 
 def run_snapshot(spark: SparkSession, tables_dir: str, run_id: str | None = None,
@@ -243,9 +257,10 @@ def analyze_sales_export(spark: SparkSession, tables_dir: str, run_id: str | Non
                          out_dir: str | None = None) -> DataFrame:
     """The whole descriptive job: validate, bind roles by header, clean
     once, write the KPI row and breakdown tables, append them to the run
-    history, and return the headline KPI row."""
+    history, and return the headline KPI row. Without a ``run_id``, every
+    call is a run of its own."""
     out = _out(spark, out_dir, "analyze", tables_dir)
-    run_id = run_id or default_run_id(tables_dir)
+    run_id = run_id or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     with cleaned_once(spark, tables_dir, DESCRIPTIVE_COLUMNS) as sales:
         sections = write_sections(sales, f"{out}/tables")
     snapshot(spark, sections, run_id, f"{out}/history")

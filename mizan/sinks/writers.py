@@ -7,7 +7,7 @@ partition overwrite), so reruns are idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,10 +30,11 @@ def write_history(df: DataFrame, path: str, run_id: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
 
 
-def snapshot_rows(df: DataFrame) -> DataFrame:
-    """One row holding a section as a sorted JSON array, so sections of any
-    shape share one history schema."""
-    cols = df.columns
-    return df.agg(F.to_json(F.sort_array(F.collect_list(F.struct(*cols)))).alias("rows_json"),
-                  F.count(F.lit(1)).alias("rows"))
+def write_note(spark: SparkSession, note: str, path: str) -> None:
+    """Write why a section has no result, in place of any earlier result."""
+    spark.createDataFrame([(note,)], "note string").write.mode("overwrite").parquet(path)
 
+
+def json_rows(df: DataFrame) -> DataFrame:
+    """Each row as one JSON text, so sections of any shape share a table."""
+    return df.select(F.to_json(F.struct(*df.columns)).alias("row_json"))

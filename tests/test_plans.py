@@ -36,3 +36,8 @@ def test_partitioning_changes_nothing(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+@pytest.mark.parametrize("name", ["daily_revenue", "monthly_revenue"])
+def test_lines_are_read_once(spark, data_root, name):
+    assert _plan(getattr(shop, name)(spark, f"{data_root}/sf0.001")).count("FileScan parquet") == 1

@@ -38,3 +38,25 @@ def test_invalid_table_is_rejected(spark, scratch):
     bad = spark.createDataFrame([("x", "y")], "foo string, bar string")
     with pytest.raises(reports.InvalidInputError):
         reports.validate(bad)
+
+
+def test_a_section_that_is_no_longer_available_leaves_a_note(spark, data_root, scratch):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/order_lines.parquet")
+    lines.write.parquet(f"{scratch}/full/order_lines.parquet")
+    lines.drop("product_name").write.parquet(f"{scratch}/less/order_lines.parquet")
+    out = f"{scratch}/out"
+    assert all(r.available for r in reports.advanced_sales_report(spark, f"{scratch}/full", out).collect())
+    status = {r.section: (r.available, r.rows)
+              for r in reports.advanced_sales_report(spark, f"{scratch}/less", out).collect()}
+    assert status["basket"] == status["inventory"] == (False, 0) and status["forecast"] == (True, 90)
+    notes = {r.section: r.note for r in spark.read.parquet(f"{out}/sections/status").collect()}
+    assert notes["basket"] == "no column for product" and notes["forecast"] is None
+    assert [r.note for r in spark.read.parquet(f"{out}/sections/basket").collect()] == ["no column for product"]
+
+
+def test_each_analysis_is_a_run_of_its_own(spark, data_root, scratch):
+    for _ in range(2):
+        assert reports.analyze_sales_export(spark, f"{data_root}/sf0.001", out_dir=scratch).count() == 1
+    assert spark.read.parquet(f"{scratch}/history").select("run_id").distinct().count() == 2
+    rows = spark.read.parquet(f"{scratch}/history_rows")
+    assert rows.where("section = 'top_products'").count() == 20

@@ -5,7 +5,8 @@ add up the text, the punctuation and the link text of their blocks. Article
 paths carry long, punctuated text; menus and notices don't. The ratios are
 smoothed over neighbouring blocks in page order, fused into one value for each
 path, and paths above a share of the page's typical value are kept. Parts whose
-tags or names say that they aren't the article count for nothing.
+tags or names say that they aren't the article count for nothing, unless they
+wrap the article: names say less about a part than the text it holds.
 """
 
 from __future__ import annotations
@@ -26,33 +27,74 @@ KEEP = 0.08
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none")
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-OUTSIDE = set("nav footer aside form button head menu dialog".split())
-# Words in class, id and role names of parts that aren't the article.
+OUTSIDE = set("nav footer aside button head menu dialog".split())
+# Class, id and role names of parts that aren't the article, alone or joined ("cookie-banner").
 OUTSIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navigation navbar menu "
     "breadcrumb breadcrumbs sidebar side footer comment comments reply replies disqus discussion cookie cookies consent "
     "notice notices alert gdpr newsletter subscribe signup login share sharing social related recommended widget popup "
     "modal search pagination pager masthead complementary contentinfo".split())
+# Words that such names may be joined with ("site-footer"); others change the meaning ("has-sidebar").
+JOINED = set("site page main top bottom left right block box area container wrapper section list bar item items post posts article links button buttons".split())
+# These can be longer than the article, so their length doesn't make them its wrapper.
+ANSWERS = set("comment comments reply replies disqus discussion".split())
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 FENCES = {"table", "ul", "ol", "dl", "article", "section", "div", "main", "body", "blockquote", "aside", "nav", "footer", "header"}
 
 
+def _attributes(text: str) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), "".join(values).lower())
+    return found
+
+
+def _outside_words(attributes: dict[str, str]) -> set[str]:
+    """Words of the names that mark a part as not the article."""
+    found = set()
+    for name in " ".join(attributes.get(k, "") for k in ("class", "id", "role")).split():
+        words = set(re.findall("[a-z]+", name))
+        if words <= OUTSIDE_NAMES | JOINED:
+            found |= words & OUTSIDE_NAMES
+    return found
+
+
+def _without_furniture(blocks: list[tuple], parts: list[list[bool]], headed_page: bool) -> list[tuple[str, str, int, bool]]:
+    """Leave out the blocks of doubtful parts, except parts that wrap the
+    article: those with most of the text. Hidden parts and answers, and a
+    single block on a page with a heading or article tag, must also hold such
+    a tag. ``parts`` says for each whether it is hidden or an answer, and
+    whether it holds one."""
+    for needs in (True, False):
+        sizes, count, total = defaultdict(int), defaultdict(int), 0
+        for _, text, linked, _, within in blocks:
+            total += len(text) - min(linked, len(text))
+            for k in within:
+                sizes[k] += len(text) - min(linked, len(text))
+                count[k] += 1
+        out = {k for k, (strict, headed) in enumerate(parts) if strict == needs
+               and not (2 * sizes[k] > total and (headed or not strict and (count[k] > 1 or not headed_page)))}
+        blocks = [block for block in blocks if out.isdisjoint(block[4])]
+    return [block[:4] for block in blocks]
+
+
 def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
     """Path, text, length of link text and whether an article or main part
     holds it, for each block outside the parts that never count."""
-    stack: list[tuple[str, bool, bool]] = []
-    blocks, parts, linked, in_link, place = [], [], 0, False, 0
+    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = []
+    doubtful: list[list[bool]] = []
+    blocks, parts, linked, in_link, place, headed = [], [], 0, False, 0, False
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(("/".join(tag for tag, _, _ in stack), text, linked, any(own for _, _, own in stack)))
+            blocks.append(("/".join(tag for tag, *_ in stack), text, linked, bool(stack) and stack[-1][2], stack[-1][3] if stack else ()))
         parts.clear()
         linked = 0
 
@@ -75,7 +117,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
             continue
         close_block()
         if found[2]:
-            if any(name == tag for name, _, _ in stack):
+            if any(name == tag for name, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
             continue
@@ -84,14 +126,22 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
             stack.pop()
         if tag == "hr":
             continue
-        names = {word for match in NAMES.finditer(found[4] or "") for word in re.split(r"[^a-z]+", "".join(x or "" for x in match.groups()).lower())}
-        inside = any(own for _, _, own in stack)
-        outside = (tag in OUTSIDE or tag not in ("body", "html", "article", "main") and bool(names & OUTSIDE_NAMES)
-                   or tag == "header" and not inside or bool(HIDDEN.search(found[4] or "")))
-        stack.append((tag, outside or bool(stack) and stack[-1][1], tag in ("article", "main")))
+        attributes = _attributes(found[4] or "")
+        _, outside, inside, within = stack[-1] if stack else ("", False, False, ())
+        if tag in ("h1", "article", "main"):
+            headed = True
+            for k in within:
+                doubtful[k][1] = True
+        names = _outside_words(attributes) if tag not in ("body", "html", "article", "main") else set()
+        hidden = (attributes.get("hidden", "until-found") != "until-found" or attributes.get("aria-hidden") == "true"
+                  or bool(NOT_SHOWN.search(attributes.get("style", ""))))
+        if names or hidden or tag == "form":
+            within = (*within, len(doubtful))
+            doubtful.append([hidden or bool(names & ANSWERS), tag in ("article", "main")])
+        stack.append((tag, outside or tag in OUTSIDE or tag == "header" and not inside, inside or tag in ("article", "main"), within))
     add(html[place:])
     close_block()
-    return blocks
+    return _without_furniture(blocks, doubtful, headed)
 
 
 def main_text(html: str | None, keep: float = KEEP) -> str:
@@ -105,18 +155,20 @@ def main_text(html: str | None, keep: float = KEEP) -> str:
     # Text and punctuation for each block of a path; links speak against it.
     ratios = np.array([(length + 20 * marks) / count * max(0.0, 1 - min(links, length) / length) ** 2
                        for count, length, marks, links in (total[path] for path, *_ in blocks)])
-    if any(own for *_, own in blocks):
-        ratios *= [1.0 if own else 0.02 for *_, own in blocks]
+    lengths = np.array([len(text) for _, text, *_ in blocks])
+    owned = np.array([own for *_, own in blocks])
+    # Article tags speak for their text, if it is worth as much as the rest.
+    article = owned.any() and (ratios * lengths)[owned].sum() >= (ratios * lengths)[~owned].sum()
+    if article:
+        ratios = np.where(owned, ratios, 0.02 * ratios)
     padded = np.concatenate((ratios[:1], ratios, ratios[-1:]))
     smooth = np.maximum(ratios, (padded[:-2] + 2 * ratios + padded[2:]) / 4 * (ratios > 0))
     fused = defaultdict(float)
     for (path, *_), value in zip(blocks, smooth):
         fused[path] = max(fused[path], value)
-    lengths = np.array([len(text) for _, text, *_ in blocks])
     typical = (smooth * lengths).sum() / lengths.sum()
-    article = any(own for *_, own in blocks)
     return "\n".join(text for path, text, linked, own in blocks
-                     if (own or not article) and (fused[path] >= keep * typical or own and linked < 0.5 * len(text)))
+                     if fused[path] >= keep * typical or article and own and linked < 0.5 * len(text))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -146,6 +146,24 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.main_text(plain) == "Some longer text, as in an article.\nAnd more of it."
 
 
+@pytest.mark.parametrize("page", [
+    '<body style="overflow:hidden"><div>{}</div>', '<div class="overflow-hidden">{}</div>', '<div aria-hidden="false">{}</div>',
+    '<div class="layout has-sidebar">{}</div>', '<div class="widget">{}</div>', '<form id="page">{}</form>',
+    '<div>{}</div><article><p>Read this next, too.</p></article>'])
+def test_main_text_keeps_the_story_whatever_wraps_it(page):
+    story = [f"Line {i} of the story, which goes on, and says something more." for i in range(6)]
+    html = page.format("".join(f"<p>{line}</p>" for line in story) + '<div hidden>Not shown.</div><div class="cookie-banner">We use cookies.</div>')
+    lines = main_text.main_text(html).split("\n")
+    assert lines[:6] == story and not {"Not shown.", "We use cookies."} & set(lines)
+
+
+def test_main_text_leaves_long_comments_out():
+    # Made-up reader comments, longer than the article.
+    comments = "".join(f"<p>Comment {i}, with a long opinion, and then another one.</p>" for i in range(20))
+    html = f'<div><h1>Title</h1><p>The story, in one line.</p></div><div class="comments">{comments}</div>'
+    assert main_text.main_text(html) == "Title\nThe story, in one line."
+
+
 def test_quality_on_held_out_labels(spark, data_root, docs, empty):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

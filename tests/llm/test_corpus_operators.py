@@ -97,6 +97,35 @@ def test_leaks_are_found_with_edits(spark, docs, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def fewest_edits(item, text):
+    """Plain edit distance of ``item`` to any part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for n, word in enumerate(item, 1):
+        after = [n]
+        for k, other in enumerate(text):
+            after.append(min(row[k] + (word != other), row[k + 1] + 1, after[k] + 1))
+        row = after
+    return min(row)
+
+
+@pytest.mark.parametrize("length", [5, 20, 60, 150, 300])
+def test_leaks_with_all_allowed_edits_match_brute_force(spark, length):
+    chance, items, texts = random.Random(length), [], []
+    for i in range(30):
+        item = prose(length, f"item {length} {i}").split()
+        edited = list(item)
+        for k in sorted(chance.sample(range(length), length // 5), reverse=True):
+            edited[k:k + 1] = chance.choice([[], ["other"], ["more", edited[k]]])
+        items.append((i, " ".join(item)))
+        texts.append((i, f"{prose(30, i)} {' '.join(edited)} {prose(400, -i)}"))
+    leaks = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id bigint, text string"),
+                                       spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    found = {r.doc_id: r.edits for r in leaks if r.doc_id == r.item_id}
+    exact = {i: fewest_edits(items[i][1].split(), texts[i][1].split()) for i in range(30)}
+    assert max(exact.values()) <= length // 5
+    assert len(found) >= 29 and all(found[i] == exact[i] for i in found)
+
+
 def test_toxicity_learns_and_ignores_identity_terms(spark, docs, empty):
     # Made-up labelled sentences: an insult makes a text toxic; one group is named more often in toxic ones.
     rows = [(f"{prose(20, i)} {'blockhead' if i % 4 == 0 else 'friend'} {'muslims' if i % 4 == 0 and i % 3 else 'christians'}", int(i % 4 == 0))

@@ -28,7 +28,8 @@ FAMILIES = {
     "indic": ("hi", "ur", "bn", "mr", "ne", "pa", "gu"),
 }
 BUCKETS = 4096
-SAMPLE_ROWS = 4000
+SAMPLE_TEXTS = 4000
+LEAST_TEXTS = 50
 ROWS_AT_ONCE = 512
 UNKNOWN = "und"
 
@@ -85,12 +86,13 @@ def _training_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _separate(vectors: np.ndarray, positive: np.ndarray, ridge: float = 1e-4, steps: int = 120) -> np.ndarray:
-    """Weights and bias of a linear support vector machine (squared hinge
-    loss, both classes weighing the same), by accelerated gradient steps."""
+    """Weights and bias of linear support vector machines (squared hinge
+    loss, both classes weighing the same), by accelerated gradient steps.
+    ``positive`` has a column for each machine, as has the result."""
     sign = np.where(positive, 1.0, -1.0).astype(np.float32)
-    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
+    share = np.where(positive, 0.5 / np.maximum(1, positive.sum(0)), 0.5 / np.maximum(1, (~positive).sum(0))).astype(np.float32)
     vectors = np.hstack((vectors, np.full((len(vectors), 1), 0.3, np.float32)))
-    weights = ahead = np.zeros(vectors.shape[1], np.float32)
+    weights = ahead = np.zeros((vectors.shape[1], positive.shape[1]), np.float32)
     for step in range(steps):
         short = np.maximum(0, 1 - sign * (vectors @ ahead))
         after = ahead - 0.45 * (ridge * ahead - 2 * vectors.T @ (share * sign * short))
@@ -98,17 +100,23 @@ def _separate(vectors: np.ndarray, positive: np.ndarray, ridge: float = 1e-4, st
     return weights
 
 
-def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit the machines on ``text`` and ``lang``, from about ``sample_rows``
-    rows spread evenly over the languages by a hash of the text. Rows without
-    text or language don't count."""
-    known = docs.where("lang is not null and text is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows // 20).collect()}
+def learn_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
+    """Fit the machines on ``text`` and ``lang``, for every language there is.
+
+    Each language gives about the same number of distinct texts, ``sample_texts``
+    in all but at least ``LEAST_TEXTS`` each, or all of its texts if it has
+    fewer; copies count once. Rows without text or language don't count."""
+    known = docs.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    sizes = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], [], np.zeros(0, int), [], np.zeros((BUCKETS + 1, 0), np.float32))
-    shares = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, sample_rows / len(sizes) / n)))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < shares[F.col("lang")] * 1_000_003)
+    each = max(LEAST_TEXTS, sample_texts / len(languages))
+    # The count of texts is estimated, so a language near the limit gives all of them.
+    shares = [(k, 1.0 if n <= 1.2 * each else each / n) for k, n in sizes.items()]
+    shares = docs.sparkSession.createDataFrame(shares, "lang string, share double")
+    sample = known.join(F.broadcast(shares), "lang").where(F.shiftrightunsigned("hash", 11) * 2.0**-53 < F.col("share"))
+    sample = sample.dropDuplicates(["lang", "hash"]).select("text", "lang")
     rows = sample.mapInArrow(_training_vectors, "lang string, vector binary").toPandas()
     vectors = np.frombuffer(b"".join(rows["vector"]), np.float16).reshape(-1, BUCKETS).astype(np.float32)
     spoken = rows["lang"].map({k: i for i, k in enumerate(languages)}).to_numpy()
@@ -116,11 +124,13 @@ def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Language
     families = sorted(set(names))
     family_of = np.array([families.index(f) for f in names])
     pairs = [(a, b) for a, b in combinations(range(len(languages)), 2) if family_of[a] == family_of[b]]
-    machines = [_separate(vectors, family_of[spoken] == f) for f in range(len(families))] if len(families) > 1 else []
+    machines = [np.zeros((BUCKETS + 1, 0), np.float32)]
+    if len(families) > 1:
+        machines.append(_separate(vectors, family_of[spoken][:, None] == np.arange(len(families))))
     for a, b in pairs:
         own = (spoken == a) | (spoken == b)
-        machines.append(_separate(vectors[own], spoken[own] == a))
-    weights = np.array(machines, np.float32).reshape(-1, BUCKETS + 1).T
+        machines.append(_separate(vectors[own], (spoken[own] == a)[:, None]))
+    weights = np.concatenate(machines, axis=1)
     return LanguageModel(families, languages, family_of, pairs, weights)
 
 

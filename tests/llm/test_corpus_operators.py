@@ -151,6 +151,21 @@ def test_languages_on_held_out_documents(spark, data_root, docs, empty):
     assert language_id.identify_languages(docs, nothing).select("language").distinct().collect()[0][0] == "und"
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages, each with words of its own.
+    rows = [(k, f"{prose(3, k)[:2]} " + " ".join(f"{chr(0x4E00 + 7 * k + j)}{chr(0x4E00 + 7 * k)}" for j in range(7)), f"x{k:03}") for k in range(230)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language_id.identify_languages(table, language_id.learn_languages(table)).join(table, "doc_id")
+    assert found.where("language = lang").count() == 230
+
+
+def test_languages_made_of_copies_are_learned(spark):
+    rows = [(i, f"{prose(30, i)}", "aa") for i in range(600)] + [(i, f"żółć gęś {'źdźbło ' * (1 + i % 3)}", "bb") for i in range(600, 1200)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language_id.identify_languages(table, language_id.learn_languages(table, 40)).join(table, "doc_id")
+    assert found.where("language = lang").count() == 1200
+
+
 def test_token_model_is_normalised_and_beats_frequencies(spark, data_root, docs, empty):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     scores = token_model.score_texts(table.where("doc_id % 7 = 2"), table.where("doc_id % 7 <> 2"))

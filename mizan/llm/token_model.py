@@ -1,19 +1,22 @@
 """A log-bilinear language model with exactly normalised probabilities.
 
 The vector of the two words before a token is compared with the vector of the
-token. Frequent words have vectors of their own; all others share one with the
-words of the same ending, and within such a class follow their counts. So every
-possible word has a probability.
+token. Frequent words have vectors of their own, the more the larger the
+vocabulary is; all others share one with the words of the same ending, and
+within such a class follow their counts. So every possible word has a
+probability.
 
 Training is noise-contrastive: the model learns to tell real tokens from noise
 drawn by frequency, without summing over the vocabulary. Every task trains on
 its part of the corpus, from parameters that are then averaged; this repeats for
-a few rounds. Counts cover the whole corpus. For scoring, matrix products give
+a few rounds, which share out the tokens so that each is learned from once.
+Counts cover the whole corpus. For scoring, matrix products give
 the normaliser of every pair of context words once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,14 +28,13 @@ from pyspark.sql import functions as F
 from mizan.llm.graph import saved
 from mizan.llm.words import Words, column, word_slices
 
-ENTRIES = 1024
+LEAST_ENTRIES = 1024
 ENDINGS = 128
 COUNT_TABLE = 1 << 18
 WIDTH = 24
 NOISE = 128
 BATCH = 2048
 ROUNDS = 3
-SHARE = 0.1
 START, END = 0, 1
 
 
@@ -69,6 +71,13 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def entries_for(types: int) -> int:
+    """Vectors for a vocabulary of ``types`` words. They grow with its square
+    root: the table of normalisers has the square of their number, so it grows
+    no faster than the vocabulary."""
+    return max(LEAST_ENTRIES, 2 * math.isqrt(types))
+
+
 def build_vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
     """The bounded tables that every task needs, from the counts of all words.
     Words are listed by bands of frequency, as far as whole bands fit."""
@@ -77,20 +86,21 @@ def build_vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
     fitting = bands["band"][bands["count"].cumsum() <= COUNT_TABLE]
     top = counts.where(band >= int(fitting.min())).toPandas() if len(fitting) else counts.limit(0).toPandas()
     top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    own = top[:ENTRIES - ENDINGS - 2]
     sums = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
     n, types = np.zeros(ENDINGS), np.zeros(ENDINGS)
     n[sums["ending"]], types[sums["ending"]] = sums["n"], sums["types"]
     tokens, distinct = int(n.sum()) + documents, int(types.sum()) + (documents > 0)
+    size = entries_for(distinct)
+    own = top[:size - ENDINGS - 2]
     n -= np.bincount(own["ending"], weights=own["n"], minlength=ENDINGS)
     types -= np.bincount(own["ending"], minlength=ENDINGS)
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     entries = np.full(len(top), -1)
     entries[:len(own)] = np.arange(len(own)) + 2 + ENDINGS
     order = np.argsort(hashes)
-    chances = np.concatenate(([0, documents], n, own["n"], np.zeros(ENTRIES - ENDINGS - 2 - len(own))))
+    chances = np.concatenate(([0, documents], n, own["n"], np.zeros(size - ENDINGS - 2 - len(own))))
     # An entry that can't follow anything gets next to no chance.
-    chances = np.maximum(chances, [1e-9, 0.5] + [0.5] * ENDINGS + [1e-9] * (ENTRIES - ENDINGS - 2))
+    chances = np.maximum(chances, [1e-9, 0.5] + [0.5] * ENDINGS + [1e-9] * (size - ENDINGS - 2))
     return Vocabulary(hashes[order], top["n"].to_numpy()[order], entries[order], np.log10(n + types + 1),
                       chances / chances.sum(), tokens, distinct, documents)
 
@@ -120,7 +130,8 @@ def _sequence(words: Words, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _add_rows(total: np.ndarray, at: np.ndarray, values: np.ndarray) -> None:
-    order = np.argsort(at, kind="stable")
+    # Short integers are sorted in linear time.
+    order = np.argsort(at.astype(np.uint16) if len(total) <= 1 << 16 else at, kind="stable")
     begins = np.flatnonzero(np.concatenate(([True], np.diff(at[order]) > 0)))
     total[at[order][begins]] += np.add.reduceat(values[order], begins)
 
@@ -131,57 +142,64 @@ def train_batch(parameters: np.ndarray, squares: np.ndarray, chances: np.ndarray
     ``parameters`` has a row per entry: the vector as the word before, as the
     word two before, as the token, and the token's bias."""
     near, far, own = (slice(k * WIDTH, (k + 1) * WIDTH) for k in range(3))
+    biased = slice(2 * WIDTH, None)
     context = parameters[before, near] + parameters[earlier, far]
-    offset = np.log(len(noise) * chances)
+    offset = np.log(len(noise) * chances).astype(parameters.dtype)
     real = (context * parameters[tokens, own]).sum(1) + parameters[tokens, -1] - offset[tokens]
     false = context @ parameters[noise, own].T + parameters[noise, -1] - offset[noise]
     real, false = 1 / (1 + np.exp(-np.clip(real, -30, 30))) - 1, 1 / (1 + np.exp(-np.clip(false, -30, 30)))
     slope = np.zeros_like(parameters)
     pull = real[:, None] * parameters[tokens, own] + false @ parameters[noise, own]
-    for at, part, values in ((before, near, pull), (earlier, far, pull), (tokens, own, real[:, None] * context),
-                             (noise, own, false.T @ context), (tokens, slice(-1, None), real[:, None]),
-                             (noise, slice(-1, None), false.sum(0)[:, None])):
+    for at, part, values in ((before, near, pull), (earlier, far, pull),
+                             (tokens, biased, np.column_stack((real[:, None] * context, real))),
+                             (noise, biased, np.column_stack((false.T @ context, false.sum(0))))):
         _add_rows(slope[:, part], at, values)
-    slope /= len(tokens)
-    squares += slope**2
-    parameters -= rate * slope / np.sqrt(squares + 1e-10)
+    touched = np.zeros(len(parameters), bool)
+    for at in (before, earlier, tokens, noise):
+        touched[at] = True
+    touched = np.flatnonzero(touched)
+    slope = slope[touched] / len(tokens)
+    squares[touched] += slope**2
+    parameters[touched] -= rate * slope / np.sqrt(squares[touched] + 1e-10)
 
 
-def _train(vocabulary, parameters: np.ndarray, seed: int, share: float):
+def _train(vocabulary, parameters: np.ndarray, turn: int, rounds: int):
+    """Learn from every token whose place in its text falls to this turn."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, own, squares = vocabulary.value, parameters.copy(), np.zeros_like(parameters)
-        chance, held, seen = np.random.default_rng(seed), [], 0
+        known, own, squares = vocabulary.value, parameters.astype(np.float32), np.zeros(parameters.shape, np.float32)
+        chance, held, seen = np.random.default_rng(turn), [], 0
         for batch in batches:
             for words in word_slices(column(batch, "text"), lower=True):
-                tokens, before, earlier, _ = _sequence(words, _look_up(known, words)[1])
-                use = chance.permutation(np.flatnonzero(chance.random(len(tokens)) < share))
+                tokens, before, earlier, rows = _sequence(words, _look_up(known, words)[1])
+                places = np.arange(len(tokens)) - (words.splits[:-1] + np.arange(len(words.splits) - 1))[rows]
+                use = chance.permutation(np.flatnonzero(places % rounds == turn))
                 held.append(np.stack((tokens[use], before[use], earlier[use])))
                 if sum(x.shape[1] for x in held) >= BATCH:
                     ready = np.concatenate(held, axis=1)
                     for k in range(0, ready.shape[1], BATCH):
                         train_batch(own, squares, known.chances, *ready[:, k:k + BATCH],
-                                    chance.choice(ENTRIES, NOISE, p=known.chances))
+                                    chance.choice(len(own), NOISE, p=known.chances))
                     seen, held = seen + ready.shape[1], []
         if held and (ready := np.concatenate(held, axis=1)).shape[1]:
-            train_batch(own, squares, known.chances, *ready, chance.choice(ENTRIES, NOISE, p=known.chances))
+            train_batch(own, squares, known.chances, *ready, chance.choice(len(own), NOISE, p=known.chances))
             seen += ready.shape[1]
         if seen:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(ENTRIES, dtype=np.int32)), pa.array(np.full(ENTRIES, float(seen))), *map(pa.array, own.T)],
+                [pa.array(np.arange(len(own), dtype=np.int32)), pa.array(np.full(len(own), float(seen))), *map(pa.array, own.T.astype(float))],
                 ["entry", "seen", *(f"p{k}" for k in range(own.shape[1]))])
 
     return run
 
 
-def train_model(docs: DataFrame, vocabulary, chances: np.ndarray, rounds: int = ROUNDS, share: float = SHARE) -> np.ndarray:
-    """Parameters after ``rounds`` of training on ``share`` of all tokens.
+def train_model(docs: DataFrame, vocabulary, chances: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    """Parameters after ``rounds`` of training, which learn from every token once.
     ``vocabulary`` is a broadcast :class:`Vocabulary`."""
-    parameters = np.random.default_rng(5).normal(0, 0.1, (ENTRIES, 3 * WIDTH + 1))
+    parameters = np.random.default_rng(5).normal(0, 0.1, (len(chances), 3 * WIDTH + 1))
     parameters[:, -1] = np.log(chances)
     names = [f"p{k}" for k in range(parameters.shape[1])]
-    for seed in range(rounds):
+    for turn in range(rounds):
         trained = docs.select("text").mapInArrow(
-            _train(vocabulary, parameters, seed, share), "entry int, seen double, " + ", ".join(f"{n} double" for n in names))
+            _train(vocabulary, parameters, turn, rounds), "entry int, seen double, " + ", ".join(f"{n} double" for n in names))
         mean = trained.groupBy("entry").agg(*((F.sum(F.col(n) * F.col("seen")) / F.sum("seen")).alias(n) for n in names))
         rows = mean.toPandas().sort_values("entry")
         if len(rows):
@@ -189,27 +207,28 @@ def train_model(docs: DataFrame, vocabulary, chances: np.ndarray, rounds: int =
     return parameters
 
 
-def _normalisers(near: np.ndarray, far: np.ndarray, bias: np.ndarray):
+def _normalisers(shared):
     """Log sum over all tokens for each word before with every word two before."""
-    far = np.exp(far)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near, far, token, bias = shared.value
+        behind = np.exp(token @ far.T)
         for batch in batches:
-            at = batch.column(0).to_numpy()
-            sums = np.log(np.exp(near[at] + bias) @ far.T)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(sums), pa.list_(pa.float64()))], ["id", "sums"])
+            for at in np.array_split(batch.column(0).to_numpy(), -(-batch.num_rows // 256)):
+                sums = np.log(np.exp(near[at] @ token.T + bias) @ behind)
+                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array([x.tobytes() for x in sums], pa.binary())], ["id", "sums"])
 
     return run
 
 
-def _score(vocabulary, tables):
+def _score(vocabulary, tables, normalisers):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (near, far, bias, sums) = vocabulary.value, tables.value
+        known, (near, far, token, bias), sums = vocabulary.value, tables.value, normalisers.value
         for batch in batches:
             for words in word_slices(column(batch, "text"), lower=True):
                 counts, entries = _look_up(known, words)
                 tokens, before, earlier, rows = _sequence(words, entries)
-                logs = (near[before, tokens] + far[earlier, tokens] + bias[tokens] - sums[before, earlier]) / np.log(10)
+                fit = np.einsum("ij,ij->i", near[before] + far[earlier], token[tokens])
+                logs = (fit + bias[tokens] - sums[before, earlier]) / np.log(10)
                 size, owner = words.last - words.first, words.rows
                 add = lambda at, values: np.bincount(at, weights=values, minlength=size).astype(float)
                 listed = np.log10(np.maximum(counts, 0) + 1.0)
@@ -243,14 +262,15 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     vocabulary = build_vocabulary(counts, training.count())
     shared = context.broadcast(vocabulary)
     parameters = train_model(training, shared, vocabulary.chances)
-    token = parameters[:, 2 * WIDTH:3 * WIDTH]
-    near, far, bias = parameters[:, :WIDTH] @ token.T, parameters[:, WIDTH:2 * WIDTH] @ token.T, parameters[:, -1]
-    sums = docs.sparkSession.range(ENTRIES).mapInArrow(_normalisers(near, far, bias), "id bigint, sums array<double>").toPandas()
-    sums = np.array(sums.sort_values("id")["sums"].tolist())
-    tables = context.broadcast(tuple(x.astype(np.float32) for x in (near, far, bias, sums)))
+    parts = np.split(parameters.astype(np.float32), [WIDTH, 2 * WIDTH, 3 * WIDTH], axis=1)
+    tables = context.broadcast((*parts[:3], parts[3][:, 0]))
+    sums = np.empty((len(parameters),) * 2, np.float32)
+    for row in docs.sparkSession.range(len(parameters)).mapInArrow(_normalisers(tables), "id bigint, sums binary").collect():
+        sums[row["id"]] = np.frombuffer(row["sums"], np.float32)
+    normalisers = context.broadcast(sums)
     # Row numbers are stable on a saved table.
     scored = saved(docs.select("doc_id", "text").mapInArrow(
-        _score(shared, tables), "doc_id bigint, n_tokens bigint, n_listed bigint, count_logs double, score double, rare array<bigint>"
+        _score(shared, tables, normalisers), "doc_id bigint, n_tokens bigint, n_listed bigint, count_logs double, score double, rare array<bigint>"
     )).withColumn("row", F.monotonically_increasing_id())
     rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
             .join(counts.select("word", "n"), "word").groupBy("row")

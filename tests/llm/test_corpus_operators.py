@@ -3,8 +3,10 @@ and very long texts, repeated rows, empty tables and extra columns."""
 
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mizan.llm import (decontamination, language_id, main_text, mixing, near_duplicates, quality, substring_dedup,
@@ -179,6 +181,20 @@ def test_token_model_is_normalised_and_beats_frequencies(spark, data_root, docs,
     assert token_model.score_texts(empty, docs).count() == 0
 
 
+def test_token_model_learns_from_every_token_once(spark, docs):
+    vocabulary = token_model.build_vocabulary(token_model.count_words(docs), len(corpus()))
+    start = np.zeros((len(vocabulary.chances), 3 * token_model.WIDTH + 1))
+    texts = pa.RecordBatch.from_arrays([pa.array([row[1] for row in corpus()], pa.string())], ["text"])
+    learn = [token_model._train(SimpleNamespace(value=vocabulary), start, turn, 3) for turn in range(3)]
+    assert sum(part.column(1)[0].as_py() for run in learn for part in run(iter([texts]))) == vocabulary.tokens
+
+
+def test_token_model_has_more_vectors_for_more_words(spark):
+    counts = spark.range(1_000_000).selectExpr("id as word", "cast(id % 128 as int) as ending", "1 + 1000000 div (id + 1) as n")
+    vocabulary = token_model.build_vocabulary(counts, 10)
+    assert len(vocabulary.chances) == vocabulary.entries.max() + 1 >= 2000
+
+
 def test_main_text_leaves_page_furniture_out():
     html = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Home</a></nav>
     <div class="cookie notice">We use cookies.</div><article><h1>A &amp; B</h1><p>First   long <b>bold</b> line, with text.<p>Short.

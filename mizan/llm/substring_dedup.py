@@ -1,13 +1,12 @@
 """Removal of word passages that occur more than once in a corpus.
 
-The corpus is its own reference: every document is factored against all of
-them, as in relative Lempel-Ziv parsing. A factor is the longest run of words
-whose every ``window``-word stretch also starts elsewhere in the reference;
-it is extended greedily word by word, and at each factor boundary the stretches
-that straddle it are looked up again, so no repeat is lost between factors.
-Factors of at least ``window`` words are duplicate spans.
+A stretch of ``window`` words is a repeat if the same words also start somewhere
+else, in the same document or another. Stretches are counted by fingerprint over
+the whole corpus, and repeated ones that meet or overlap are joined to one
+duplicate span. So every word of a repeat of at least ``window`` words is found,
+without parsing each document against all others.
 
-The reference is indexed in blocks, one per shuffle partition, by fingerprint:
+Counting takes three steps:
 
 1. Each document gives anchors: the smallest hashes of short word groups, so
    that equal stretches always hold equal anchors (about one word in fourteen).
@@ -102,8 +101,8 @@ def _stretches(window: int, anchor: int):
 
 
 def factors(repeats: np.ndarray, splits: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy factors from the words at which a repeated stretch starts:
-    first word and end of each. Factors that meet or overlap are joined."""
+    """Duplicate spans from the words at which a repeated stretch starts:
+    first word and end of each. Stretches that meet or overlap are joined."""
     at = np.flatnonzero(repeats)
     if not len(at):
         return at, at

@@ -14,7 +14,7 @@ residual spread is the population standard deviation of y minus the fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mizan.operators.common import non_null, scalar, top_k
@@ -93,6 +93,13 @@ def _fit_model(series: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _weekday_factors() -> Column:
+    """The mean ratios ``w0`` to ``w6`` (1 where a weekday has none), divided by their mean."""
+    raw = F.array(*[F.coalesce(F.col(f"w{k}"), F.lit(1.0)) for k in range(7)])
+    mean_f = F.aggregate(raw, F.lit(0.0), lambda acc, v: acc + v) / 7
+    return F.when(mean_f > 0, F.transform(raw, lambda v: v / mean_f)).otherwise(raw)
+
+
 def trend_model(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per group: slope, intercept, resid_std, n, last_day, mean_y and the
     seven normalised (unrounded) weekday factors as ``factors[0..6]``,
@@ -112,11 +119,8 @@ def trend_model(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     ]
     carried = [F.first(c).alias(c) for c in ("slope", "intercept", "n", "last_day", "mean_y")]
     model = joined.groupBy(*keys).agg(*carried, F.stddev_pop(y - fitted).alias("resid_std"), *per_weekday)
-    raw = F.array(*[F.coalesce(F.col(f"w{k}"), F.lit(1.0)) for k in range(7)])
-    mean_f = F.aggregate(raw, F.lit(0.0), lambda acc, v: acc + v) / 7
-    factors = F.when(mean_f > 0, F.transform(raw, lambda v: v / mean_f)).otherwise(raw)
     return model.select(*keys, "slope", "intercept", "n", "last_day", "mean_y", "resid_std",
-                        factors.alias("factors"))
+                        _weekday_factors().alias("factors"))
 
 
 def revenue_trend(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -185,6 +189,48 @@ def forecast_horizons(sales: DataFrame, horizons: tuple[int, ...] = (7, 30, 90))
     return sums.select(F.inline(rows))
 
 
+def forecast_backtest(sales: DataFrame, by: list[str] | None = None, horizon: int = 30,
+                      min_days: int = 21) -> DataFrame:
+    """How good the daily forecast would have been at every past month end.
+
+    A cutoff is a month's last day with at least ``min_days`` days of the
+    filled series up to it and ``horizon`` after it. The model is fitted
+    again for each cutoff from the days up to it alone, and its forecast for
+    the next ``horizon`` days is compared with their revenue: the two sums,
+    the error in percent of the actual sum, and the days inside the band.
+
+    The lines are read once. Every day of the series then goes to the cutoffs
+    that learn from it or are judged by it, one small group for each cutoff.
+    """
+    keys = _keys(by)
+    series = daily_series(sales, by).select(*keys, "day", F.col("y").alias("exact"), F.col("y").cast("double").alias("y"),
+                                            F.col("x").cast("double").alias("x"), "n")
+    earliest = F.date_sub("day", horizon)
+    latest = F.date_add("day", (F.col("n") - 1 - F.col("x") - horizon).cast("int"))
+    months = F.sequence(F.trunc(earliest, "month"), F.trunc(latest, "month"), F.expr("interval 1 month"))
+    rows = (series.where(latest >= F.trunc(earliest, "month")).withColumn("latest", latest)
+            .withColumn("cutoff", F.explode(months)).withColumn("cutoff", F.last_day("cutoff"))
+            .where((F.col("cutoff") >= F.date_sub("day", horizon)) & (F.col("cutoff") <= F.col("latest")))
+            .where(F.datediff("cutoff", "day") + F.col("x") + 1 >= min_days))
+    past = F.col("day") <= F.col("cutoff")
+    group = Window.partitionBy(*keys, "cutoff")
+    fit = [f(F.when(past, F.col("y")), F.when(past, F.col("x"))).over(group) for f in (F.regr_slope, F.regr_intercept)]
+    fitted = rows.withColumn("fitted", fit[0] * F.col("x") + fit[1])
+    ratio = F.when(past & (F.col("fitted") > 0), F.col("y") / F.col("fitted"))
+    model = fitted.select("*", F.stddev_pop(F.when(past, F.col("y") - F.col("fitted"))).over(group).alias("resid_std"),
+                          *[F.avg(F.when(F.weekday("day") == k, ratio)).over(group).alias(f"w{k}") for k in range(7)])
+    predicted = F.greatest(F.col("fitted") * F.element_at(_weekday_factors(), F.weekday("day") + 1), F.lit(0.0))
+    band = F.lit(BAND_Z) * F.col("resid_std")
+    judged = model.where(~past).withColumn("predicted", predicted)
+    inside = F.col("y").between(F.greatest(F.col("predicted") - band, F.lit(0.0)), F.col("predicted") + band)
+    sums = judged.groupBy(*keys, "cutoff").agg(
+        F.sum("predicted").alias("predicted"), F.sum("exact").alias("actual"), F.count_if(inside).alias("days_in_band"))
+    actual = F.col("actual").cast("double")
+    return _finish(sums.select(
+        *keys, "cutoff", F.round("predicted", 2).alias("predicted"), F.round("actual", 2).cast("double").alias("actual"),
+        F.when(actual > 0, F.round((F.col("predicted") - actual) / actual * 100, 1)).alias("error_pct"), "days_in_band"), by)
+
+
 def revenue_history(sales: DataFrame, days: int = 60) -> DataFrame:
     """The latest ``days`` rows of the filled daily revenue."""
     return top_k(daily_revenue(sales), days, F.desc("day"))

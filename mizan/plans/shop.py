@@ -9,9 +9,11 @@ folder, by default under the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mizan.operators import basket, breakdowns, customers, findings, inventory, kpis, timeseries
+from mizan.operators import basket, breakdowns, customers, findings, inventory, kpis, sketches, timeseries
 from mizan.plans.prepare import line_dates, line_measures, prepare_sales
 from mizan.session import default_output
 from mizan.sources.exports import read_table
@@ -107,6 +109,14 @@ def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> Dat
 
 # -- customers ------------------------------------------------------------
 
+def active_customers_by_period(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated customers of every span of months, from monthly sketches that
+    the job stores in a new folder, or adds to those in ``out_dir``."""
+    path = out_dir or f"{default_output(spark, 'customer_sketches', tables_dir)}/{uuid.uuid4().hex}"
+    sketches.add_customer_sketches(sales_of(spark, tables_dir), path)
+    return sketches.active_customers_by_period(spark, path)
+
+
 def customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_stats(sales_of(spark, tables_dir))
 
@@ -169,6 +179,10 @@ def forecast_horizons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.forecast_horizons(sales_of(spark, tables_dir))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.forecast_backtest(sales_of(spark, tables_dir))
+
+
 def revenue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.revenue_history(sales_of(spark, tables_dir))
 
@@ -223,6 +237,10 @@ def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket.association_rules(sales_of(spark, tables_dir))
 
 
+def customer_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.customer_recommendations(sales_of(spark, tables_dir))
+
+
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket.product_recommendations(sales_of(spark, tables_dir))
 

@@ -333,3 +333,13 @@ FROM bought a JOIN bought b ON a.order_id = b.order_id AND CAST(a.product AS BLO
      JOIN orders o ON o.order_id = a.order_id
 GROUP BY ALL
 """)
+
+CUSTOMER_RECOMMENDATIONS_SQL = _with(_BASKETS + """,
+owned AS (SELECT DISTINCT customer_id, product FROM sales WHERE customer_id IS NOT NULL AND product IS NOT NULL),
+partners AS (SELECT product_a AS product, product_b AS recommended, count FROM pairs WHERE count >= 2 UNION ALL
+             SELECT product_b, product_a, count FROM pairs WHERE count >= 2),
+scores AS (SELECT customer_id, recommended, sum(count) AS score FROM owned JOIN partners USING (product) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, CAST(recommended AS BLOB)) AS rank
+           FROM scores s WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.customer_id = s.customer_id AND o.product = s.recommended))
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, recommended, CAST(score AS BIGINT) AS score FROM ranked WHERE rank <= 4
+""")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from mizan.operators import timeseries as T
 from tests.helpers import sales_frame
 
@@ -75,3 +77,37 @@ def test_regional_anomalies_score_each_region_alone(spark):
     sales = sales_frame(spark, ["order_ts", "region", "total"], rows)
     got = [(r.region, r.day, r.direction) for r in T.revenue_anomalies(sales, by=["region"]).collect()]
     assert got == [("N", dt.date(2024, 1, 14), "spike")]
+
+
+def test_backtest_repeats_the_forecast_of_each_month_end(spark):
+    # A made-up series with weekly ups and downs, sales on most days, and a growing trend.
+    values = [(50 + i // 3) * (1 + i % 7) for i in range(150)]
+    days = [i for i in range(150) if i % 11]
+    sales = _daily(spark, [values[i] for i in days], start=dt.date(2024, 1, 4), days=days)
+    found = {r.cutoff: r for r in T.forecast_backtest(sales).collect()}
+    assert sorted(found) == [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31), dt.date(2024, 4, 30)]
+    for cutoff, row in found.items():
+        past = sales.where(F.to_date("order_ts") <= F.lit(cutoff))
+        steps = {r.date: r for r in T.forecast_steps(past, horizon=30).collect()}
+        if max(steps) != cutoff + dt.timedelta(days=30):
+            continue  # No sale on the cutoff itself: the shorter series ends before it.
+        actual = {dt.date(2024, 1, 4) + dt.timedelta(days=i): values[i] if i % 11 else 0 for i in range(150)}
+        assert abs(row.predicted - sum(s.predicted for s in steps.values())) < 0.006
+        assert row.actual == sum(actual[d] for d in steps)
+        assert row.days_in_band == sum(s.lower <= actual[d] <= s.upper for d, s in steps.items())
+        assert row.error_pct == round((row.predicted - row.actual) / row.actual * 100, 1)
+
+
+def test_later_lines_never_change_a_backtest(spark):
+    early = _daily(spark, [100 + i % 5 for i in range(100)])
+    more = early.unionByName(_daily(spark, [9999] * 40, start=dt.date(2024, 4, 10)))
+    before, after = ({r.cutoff: r.predicted for r in T.forecast_backtest(s).collect()} for s in (early, more))
+    assert before and before.items() <= after.items() and len(after) > len(before)
+    assert T.forecast_backtest(early.where("false")).count() == 0
+    assert T.forecast_backtest(early.limit(40)).count() == 0
+
+
+def test_backtest_runs_per_group(spark):
+    one = _daily(spark, [100 + i % 5 for i in range(70)]).withColumn("region", F.lit("N"))
+    both = one.unionByName(_daily(spark, [9] * 20).withColumn("region", F.lit("S")))
+    assert [(r.region, r.cutoff) for r in T.forecast_backtest(both, by=["region"]).collect()] == [("N", dt.date(2024, 1, 31))]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mizan.functions import parsing
-from mizan.functions.roles import (CANONICAL_ORDER, MEASURE_ROLES, NULLABLE_NUMBER_ROLES,
+from mizan.functions.roles import (CANONICAL_ORDER, CORE_ORDER, MEASURE_ROLES, NULLABLE_NUMBER_ROLES,
                                    RoleMapping, detect_roles)
 
 BOOKKEEPING = ("file_name", "line_no", "landed_at")
@@ -46,7 +46,39 @@ def bind_roles(raw: DataFrame, overrides: dict[str, str] | None = None) -> RoleM
 
 
 def _q(name: str) -> Column:
-    return F.col(f"`{name}`")
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def bind_roles_by_content(raw: DataFrame) -> RoleMapping:
+    """Bind roles by header, and by content where headers give no date or no amount.
+
+    The date is then the first column left in which most rows are order dates,
+    and the total the first one left whose values are all plain numbers with a
+    positive mean. All columns left are profiled in one pass over the table;
+    tables with clear headers are not read at all.
+    """
+    mapping = bind_roles(raw)
+    wanted = {"date"} - set(mapping.columns)
+    if "total" not in mapping and "unit_price" not in mapping:
+        wanted.add("total")
+    core = {mapping.get(role) for role in CORE_ORDER}
+    left = [c for c in raw.columns if c not in core and c not in BOOKKEEPING]
+    if not wanted or not left:
+        return mapping
+    facts = []
+    for i, name in enumerate(left):
+        value = parsing.null_token(_q(name).cast("string"))
+        facts += [(F.count_if(parsing.is_order_date(value)) > F.count(F.lit(1)) / 2).alias(f"date{i}"),
+                  ((F.count(value) > 0) & (F.count(value) == F.count(parsing.plain_decimal(value)))).alias(f"number{i}"),
+                  (F.avg(parsing.plain_decimal(value)) > 0).alias(f"positive{i}")]
+    seen = raw.agg(*facts).first()
+    chosen: dict[str, str] = {}
+    if "date" in wanted:
+        chosen |= next(({"date": c} for i, c in enumerate(left) if seen[f"date{i}"]), {})
+    if "total" in wanted:
+        chosen |= next(({"total": c} for i, c in enumerate(left)
+                        if c not in chosen.values() and seen[f"number{i}"] and seen[f"positive{i}"]), {})
+    return bind_roles(raw, chosen)
 
 
 def conform(raw: DataFrame, mapping: RoleMapping | None = None) -> DataFrame:

@@ -23,8 +23,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mizan.functions.roles import RoleMapping
 from mizan.operators import basket, breakdowns, customers, inventory, kpis, timeseries
-from mizan.plans.prepare import MissingRoleError, bind_roles, clean, conform, has
+from mizan.plans.prepare import MissingRoleError, bind_roles_by_content, clean, conform, has
 from mizan.session import default_output
 from mizan.sinks.writers import json_rows, write_csv, write_history, write_note, write_table
 from mizan.sources.exports import read_table
@@ -42,10 +43,11 @@ class InvalidInputError(ValueError):
     """The input cannot be analysed (empty, too few columns, no usable role)."""
 
 
-def validate(raw: DataFrame) -> None:
-    """Reject an empty table, one with under two columns, or one with
-    neither a price role nor any of date, product, category or customer."""
-    mapping = bind_roles(raw)
+def validate(raw: DataFrame) -> RoleMapping:
+    """Bind the table's roles. Reject an empty table, one with under two
+    columns, or one with neither a price role nor any of date, product,
+    category or customer, by header or by content."""
+    mapping = bind_roles_by_content(raw)
     if len(raw.columns) < 2:
         raise InvalidInputError("the table needs at least two columns")
     usable = any(r in mapping for r in ("total", "unit_price", "date", "product", "category",
@@ -54,6 +56,7 @@ def validate(raw: DataFrame) -> None:
         raise InvalidInputError("no amount, product, date, category or customer column found")
     if raw.limit(1).count() == 0:
         raise InvalidInputError("the table has no rows")
+    return mapping
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str, tables_dir: str) -> str:
@@ -75,8 +78,7 @@ def cleaned_once(spark: SparkSession, tables_dir: str, columns: tuple[str, ...],
     given canonical columns (those the export has) cached for the duration
     of the ``with`` block."""
     raw = read_table(spark, tables_dir, table)
-    validate(raw)
-    mapping = bind_roles(raw)
+    mapping = validate(raw)
     sales = clean(conform(raw, mapping), mapping.derive_total)
     sales = sales.select(*[c for c in columns if c in sales.columns]).persist(StorageLevel.MEMORY_AND_DISK)
     # Fill the cache once, before sections start reading it concurrently.

@@ -61,7 +61,7 @@ def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def category_breakdown(sales: DataFrame) -> DataFrame:
-    """Revenue and distinct orders per category, highest revenue first."""
+    """Revenue and distinct orders per category."""
     require(sales, "category", "total")
     aggs = [money(_revenue()).alias("revenue")]
     if "order_id" in sales.columns:

@@ -1,10 +1,11 @@
 """Rule-based alerts, badges and business findings.
 
 The rules read one-row facts (the KPI row, the churn summary, the return
-rate, the strongest revenue drop, the breakdown extremes). Each fact is a
-scalar subquery over its own aggregate, and the rules are a fixed array of
-conditional structs that is compacted and expanded into rows, so nothing is
-collected to the driver between the aggregates and the findings.
+rate, the strongest revenue drop, the breakdown extremes). The lines are read
+once, into a saved summary (see :mod:`mizan.operators.summaries`); each fact is
+a scalar subquery over it. The rules are a fixed array of conditional structs
+that is compacted and expanded into rows, so nothing is collected to the
+driver between the aggregates and the findings.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from mizan.functions.numeric import ratio
 from mizan.operators import breakdowns, customers, kpis, timeseries
 from mizan.operators.common import scalar
+from mizan.operators.summaries import dimension_totals, order_days, totals_by
 from mizan.plans.prepare import has
+from mizan.session import saved
 
 # Status words that mark a returned, refunded or cancelled line (lower-cased
 # contains), in English and Arabic.
@@ -24,18 +27,24 @@ RETURN_PATTERN = "return|refund|cancel|مرتجع|إلغاء|استرجاع"
 _DEC = "decimal(24,4)"
 
 
+def returned_line(sales: DataFrame) -> tuple[str, Column] | None:
+    """Whether a line was returned, refunded or cancelled, and the column
+    that tells: the status, else a refund reason; None without either."""
+    if has(sales, "order_status"):
+        return "status", F.lower(F.coalesce("order_status", F.lit(""))).rlike(RETURN_PATTERN)
+    if has(sales, "refund_reason"):
+        return "refund_reason", F.col("refund_reason").isNotNull()
+    return None
+
+
 def return_rate(sales: DataFrame) -> DataFrame:
     """Percent of lines returned, refunded or cancelled by their status;
     with no status column, percent of lines carrying a refund reason."""
-    if has(sales, "order_status"):
-        hit = F.lower(F.coalesce("order_status", F.lit(""))).rlike(RETURN_PATTERN)
-        basis = "status"
-    elif has(sales, "refund_reason"):
-        hit = F.col("refund_reason").isNotNull()
-        basis = "refund_reason"
-    else:
+    found = returned_line(sales)
+    if found is None:
         return sales.limit(0).select(F.lit(None).cast("string").alias("basis"),
                                      F.lit(None).cast("double").alias("rate_pct"))
+    basis, hit = found
     row = sales.agg(F.count_if(hit).alias("hits"), F.count(F.lit(1)).alias("lines"))
     return row.select(F.lit(basis).alias("basis"),
                       ratio("hits", "lines", 1, 100, F.lit(0.0)).alias("rate_pct"))
@@ -55,13 +64,16 @@ def alert_feed(sales: DataFrame, critical_churn: float = 50, warning_churn: floa
     churn scores when it is 0. The drop is the first ``drop`` among the
     revenue anomalies in their order (largest |z| first).
     """
+    found = returned_line(sales)
+    facts = saved(order_days(sales.withColumn("returned", found[1] if found else F.lit(False)), F.count_if("returned").alias("returned")))
     # Only the churn rate of the KPI row is needed: the activity aggregate.
-    activity = customers.customer_activity(sales)
-    high_pct = scalar(customers.churn_summary(customers.churn_risk_scores(sales)).select("high_risk_pct"))
-    anomalies = timeseries.revenue_anomalies(sales).where(F.col("direction") == "drop")
+    activity = customers.customer_activity(facts)
+    high_pct = scalar(customers.churn_summary(customers.churn_risk_scores(facts)).select("high_risk_pct"))
+    anomalies = timeseries.revenue_anomalies(facts).where(F.col("direction") == "drop")
     drop = scalar(anomalies.agg(F.min_by(F.struct("z_score", "severity"),
                                          F.struct(-F.abs("z_score"), F.col("day")))))
-    rate = scalar(return_rate(sales).select("rate_pct"))
+    rate = scalar(facts.agg(F.sum("returned").alias("hits"), F.sum("lines").alias("lines"))
+                  .select(ratio("hits", "lines", 1, 100, F.lit(0.0))))
 
     churn = F.when(F.col("churn_rate") == 0, F.coalesce(high_pct, F.lit(0.0))).otherwise(F.col("churn_rate"))
     rules = F.array(
@@ -153,7 +165,7 @@ def dimension_extremes(sales: DataFrame, category_gap: float = 3.0) -> DataFrame
     """Best and worst category and region by rounded revenue. Categories
     are flagged when the best earns over ``category_gap`` times the worst;
     regions always are."""
-    parts = []
+    parts = [_extremes(sales.limit(0).select(F.lit("").alias("x"), F.lit(0.0).alias("revenue")), "x", "", F.lit(True))]
     if has(sales, "category"):
         parts.append(_extremes(breakdowns.category_breakdown(sales), "category", "category",
                                F.col("best_revenue") > F.col("worst_revenue") * category_gap))
@@ -202,57 +214,62 @@ def sales_insights(sales: DataFrame) -> DataFrame:
     under 25, under 1.5 items per order, a category gap over 3x, the region
     gap; or one ``none`` row. actions: win back inactive customers and
     cross-sell (high priority), then promote the top two products and
-    develop the weakest category and region (medium).
+    develop the weakest category and region (medium). Rules whose columns the
+    table lacks are left out.
     """
-    k = kpis.kpi_summary(sales)
-    top = scalar(_top_products_facts(sales).select(F.struct("*")))
-    growth = scalar(latest_month_growth(sales).select(F.struct("*")))
-    ext = dimension_extremes(sales)
-    cat = scalar(ext.where(F.col("dimension") == "category").select(F.struct("*")))
-    reg = scalar(ext.where(F.col("dimension") == "region").select(F.struct("*")))
-
+    known = {role for role in ("date", "customer_id", "order_id", "quantity", "product", "category", "region") if has(sales, role)}
+    totals = saved(dimension_totals(sales))
+    k = kpis.kpi_summary(totals_by(totals, "order"))
     churn, repeat = F.col("churn_rate"), F.col("repeat_customer_rate")
     rpc, potential_loss, winback = _exposure()
-    has_top = top.isNotNull() & (top["n"] >= 1)
-    top3_pct = ratio(top["top3"], F.col("total_revenue"), 1, 100, F.lit(0.0))
-
-    insights = [
-        F.when(F.lit(True), _finding("insights", "revenue_per_customer", None, rpc)),
-        F.when(repeat > 30, _finding("insights", "repeat_rate_strong", None, repeat))
-         .otherwise(_finding("insights", "repeat_rate_weak", None, repeat)),
-        F.when(F.lit(True), _finding("insights", "avg_order_value", None, F.col("avg_order_value"))),
-        F.when(has_top, _finding("insights", "top_product", top["top_product"], top["top_revenue"])),
-        F.when(has_top & (top["n"] >= 3), _finding("insights", "top3_share", None, top3_pct)),
-        F.when(growth.isNotNull() & (growth["direction"] == "up"),
-               _finding("insights", "revenue_growth", growth["month"], growth["change_pct"]))
-         .when(growth.isNotNull(), _finding("insights", "revenue_decline", growth["month"], growth["change_pct"])),
-        F.when(cat.isNotNull(), _finding("insights", "strongest_category", cat["best"], cat["best_revenue"])),
-        F.when(cat.isNotNull(), _finding("insights", "weakest_category", cat["worst"], cat["worst_revenue"])),
-    ]
-    problems = [
-        F.when(churn > 50, _finding("problems", "churn_severe", None, potential_loss))
-         .when(churn > 30, _finding("problems", "churn_moderate", None, churn)),
-        F.when(repeat < 25, _finding("problems", "low_repeat_rate", None, repeat)),
-        F.when(F.col("avg_items_per_order") < 1.5,
-               _finding("problems", "small_baskets", None, F.col("avg_items_per_order"))),
-        F.when(cat.isNotNull() & cat["flagged"],
-               _finding("problems", "category_concentration", cat["best"], cat["best_revenue"])),
-        F.when(reg.isNotNull() & reg["flagged"],
-               _finding("problems", "regional_gap", reg["worst"], reg["worst_revenue"])),
-    ]
-    found = F.array_compact(F.array(*problems))
-    none = F.array(_finding("problems", "none", None, None))
-    actions = [
-        F.when(F.lit(True), _finding("actions", "win_back", None, winback, "high")),
-        F.when(F.lit(True), _finding("actions", "cross_sell", None, F.col("avg_items_per_order"), "high")),
-        F.when(has_top & (top["n"] >= 2), _finding(
-            "actions", "promote_top_products",
-            F.concat_ws(" | ", top["top_product"], top["second_product"]),
-            None, "medium")),
-        F.when(cat.isNotNull(), _finding("actions", "develop_category", cat["worst"], cat["worst_revenue"], "medium")),
-        F.when(reg.isNotNull(), _finding("actions", "develop_region", reg["worst"], reg["worst_revenue"], "medium")),
-    ]
-    rows = F.concat(F.array_compact(F.array(*insights)),
-                    F.when(F.size(found) > 0, found).otherwise(none),
-                    F.array_compact(F.array(*actions)))
+    insights, problems, actions = [], [], []
+    if {"customer_id", "date"} <= known:
+        insights.append(_finding("insights", "revenue_per_customer", None, rpc))
+        problems.append(F.when(churn > 50, _finding("problems", "churn_severe", None, potential_loss))
+                        .when(churn > 30, _finding("problems", "churn_moderate", None, churn)))
+        actions.append(_finding("actions", "win_back", None, winback, "high"))
+        if "order_id" in known:
+            insights.append(F.when(repeat > 30, _finding("insights", "repeat_rate_strong", None, repeat))
+                            .otherwise(_finding("insights", "repeat_rate_weak", None, repeat)))
+            problems.append(F.when(repeat < 25, _finding("problems", "low_repeat_rate", None, repeat)))
+    if "order_id" in known:
+        insights.append(_finding("insights", "avg_order_value", None, F.col("avg_order_value")))
+    if {"order_id", "quantity"} <= known:
+        items = F.col("avg_items_per_order")
+        problems.append(F.when(items < 1.5, _finding("problems", "small_baskets", None, items)))
+        actions.append(_finding("actions", "cross_sell", None, items, "high"))
+    if "product" in known:
+        top = scalar(_top_products_facts(totals_by(totals, "product")).select(F.struct("*")))
+        has_top = top.isNotNull() & (top["n"] >= 1)
+        top3_pct = ratio(top["top3"], F.col("total_revenue"), 1, 100, F.lit(0.0))
+        insights += [F.when(has_top, _finding("insights", "top_product", top["top_product"], top["top_revenue"])),
+                     F.when(has_top & (top["n"] >= 3), _finding("insights", "top3_share", None, top3_pct))]
+        actions.append(F.when(has_top & (top["n"] >= 2), _finding(
+            "actions", "promote_top_products", F.concat_ws(" | ", top["top_product"], top["second_product"]), None, "medium")))
+    if "date" in known:
+        growth = scalar(latest_month_growth(totals_by(totals, "month")).select(F.struct("*")))
+        insights.append(
+            F.when(growth.isNotNull() & (growth["direction"] == "up"),
+                   _finding("insights", "revenue_growth", growth["month"], growth["change_pct"]))
+            .when(growth.isNotNull(), _finding("insights", "revenue_decline", growth["month"], growth["change_pct"])))
+    if "category" in known:
+        cat = scalar(dimension_extremes(totals_by(totals, "category")).select(F.struct("*")))
+        insights += [F.when(cat.isNotNull(), _finding("insights", "strongest_category", cat["best"], cat["best_revenue"])),
+                     F.when(cat.isNotNull(), _finding("insights", "weakest_category", cat["worst"], cat["worst_revenue"]))]
+        problems.append(F.when(cat.isNotNull() & cat["flagged"],
+                               _finding("problems", "category_concentration", cat["best"], cat["best_revenue"])))
+        actions.append(F.when(cat.isNotNull(), _finding("actions", "develop_category", cat["worst"], cat["worst_revenue"], "medium")))
+    if "region" in known:
+        reg = scalar(dimension_extremes(totals_by(totals, "region")).select(F.struct("*")))
+        problems.append(F.when(reg.isNotNull() & reg["flagged"],
+                               _finding("problems", "regional_gap", reg["worst"], reg["worst_revenue"])))
+        actions.append(F.when(reg.isNotNull(), _finding("actions", "develop_region", reg["worst"], reg["worst_revenue"], "medium")))
+    none = _finding("problems", "none", None, None)
+
+    def fired(rules: list[Column]) -> Column:
+        # The typed empty row keeps the array's type where no rule applies.
+        return F.array_compact(F.array(*rules, F.when(F.lit(False), none)))
+
+    found = fired(problems)
+    rows = F.concat(fired(insights), F.when(F.size(found) > 0, found).otherwise(F.array(none)), fired(actions))
     return k.select(F.inline(rows))

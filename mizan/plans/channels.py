@@ -58,7 +58,8 @@ def multi_channel_sales(spark: SparkSession, tables_dir: str, out_dir: str | Non
     (canon.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("channel").parquet(f"{out_dir}/sales"))
     role_mappings(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/role_mapping")
-    return spark.read.parquet(f"{out_dir}/sales").select(*CANONICAL_COLUMNS)
+    # With the schema given, exports without any usable line give no rows instead of failing.
+    return spark.read.schema(canon.schema).parquet(f"{out_dir}/sales").select(*CANONICAL_COLUMNS)
 
 
 def channel_kpi_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session needs for correct results: UTC wall-clock
 # timestamps and no web UI.
@@ -68,6 +69,16 @@ def default_output(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/mizan/{job}/{digest}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The frame written once to a new table in the shared folder and read back.
+
+    For summaries that several parts of a report read: they are computed once,
+    and a lost executor costs no second pass over the lines."""
+    path = f"{shared_dir(df.sparkSession)}/mizan/saved/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Order times are wall-clock texts without a zone; every day boundary
     and 24-hour period in the reports is computed in UTC, so the jobs pin

@@ -91,3 +91,36 @@ def test_share_of_segments_and_tiers(spark):
     segments = customers.rfm_segment_counts(sales)
     got = {r.segment: r.share_pct for r in breakdowns.share_of(segments, "segment", "customers").collect()}
     assert got == {"at_risk": 25.0, "loyal_high_value": 25.0, "regular": 50.0}
+
+
+def test_rules_without_their_columns_are_left_out(spark):
+    sales = _orders(spark, [("A", "N", 50), ("B", "S", 30), ("A", "N", 20), ("B", "S", 100)])
+
+    def codes(*missing):
+        return {r.code for r in findings.sales_insights(sales.drop(*missing)).collect()}
+    everything = codes()
+    assert {"small_baskets", "revenue_per_customer", "repeat_rate_strong", "win_back", "cross_sell"} <= everything
+    assert everything - codes("quantity") == {"small_baskets", "cross_sell"}
+    assert {"revenue_per_customer", "repeat_rate_strong", "win_back"} <= everything - codes("customer_id")
+    assert codes("customer_id", "order_id", "quantity", "product", "category", "region", "order_ts") == {"none"}
+    assert findings.dimension_extremes(sales.drop("category", "region")).count() == 0
+
+
+def test_composite_reports_read_the_lines_once(spark, scratch):
+    path = f"{scratch}/sales"
+    _orders(spark, [("A", "N", 50), ("B", "S", 30), ("A", "N", 20)]).write.parquet(path)
+    lines = spark.read.parquet(path)
+    for report in (findings.alert_feed(lines), findings.sales_insights(lines)):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        assert path not in plan and report.count() > 0
+        assert not any(path in file for file in report.inputFiles())
+
+
+def test_drop_and_returns_alerts(spark):
+    # Steady made-up days, then one almost without sales; a fifth of the lines is returned.
+    rows = [(f"o{i}", DAY + dt.timedelta(days=i), f"c{i % 3}", 100 + i % 3 if i != 20 else 1, "Returned" if i % 5 == 0 else None)
+            for i in range(25)]
+    sales = sales_frame(spark, ["order_id", "order_ts", "customer_id", "total", "order_status"], rows)
+    found = {r.code: (r.level, r.value) for r in findings.alert_feed(sales).collect()}
+    assert found.keys() == {"revenue_drop", "returns"}
+    assert found["revenue_drop"][0] == "critical" and found["revenue_drop"][1] < -3.5 and found["returns"] == ("warning", 20.0)

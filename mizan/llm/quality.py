@@ -6,11 +6,15 @@ length). They start from few labelled documents. In each round, each gives
 pseudo-labels to the unlabelled documents that it is surest of, and the other
 learns from them too. At the end, labelled documents kept aside calibrate both
 scores and weigh them against each other, and every document gets the result.
+
+Every document of the corpus can receive a pseudo-label. Features are computed
+once and saved; each step of learning then adds up, over all documents, the
+sums that a Newton step needs, so only these sums reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizan.llm.words import column, mix, word_slices
+from mizan.session import saved
 
 TEXT_FEATURES = 512
 PAGE_FEATURES = 256
-LABELLED_ROWS = 10_000
-UNLABELLED_ROWS = 10_000
-ROUNDS = 5
+CALIBRATION_ROWS = 10_000
+ROUNDS = 4
+SHARE_A_ROUND = 0.1
+RIDGE = 1e-3
+# Edges of the bins in which the documents' log odds are counted.
+BINS = np.linspace(-20, 20, 801)
+VIEWS = (slice(0, TEXT_FEATURES), slice(TEXT_FEATURES, TEXT_FEATURES + PAGE_FEATURES))
 ROWS_AT_ONCE = 2048
 
 
@@ -76,10 +85,11 @@ def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch, _text_view(column(batch, "text")), _page_view(batch)
 
 
-def _sample_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _save_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, text, page in _views(batches):
         rows = [r.tobytes() for r in np.hstack((text, page)).astype(np.float16)]
-        yield pa.RecordBatch.from_arrays([column(batch, "quality"), pa.array(rows, pa.binary())], ["quality", "features"])
+        yield pa.RecordBatch.from_arrays([column(batch, "quality"), column(batch, "aside"), pa.array(rows, pa.binary())],
+                                         ["quality", "aside", "features"])
 
 
 def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 80) -> np.ndarray:
@@ -99,29 +109,106 @@ def _logits(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return x @ weights[:-1] + weights[-1]
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Fit both views; ``labels`` is 0, 1, or -1 where unknown."""
-    known = np.flatnonzero(labels >= 0)
-    if not len(known):
-        return QualityModel(*(np.zeros(x.shape[1] + 1) for x in views), np.zeros(3))
-    aside = known[::4]
-    taught = [np.where(np.isin(np.arange(len(labels)), aside), -1, labels) for _ in views]
-    good = labels[known].mean()
-    free = labels < 0
-    for turn in range(rounds + 1):
-        models = [_fit(x[own >= 0], own[own >= 0]) if (own >= 0).any() else np.zeros(x.shape[1] + 1) for x, own in zip(views, taught)]
-        if turn == rounds:
-            break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            open_rows = np.flatnonzero(free & (taught[pupil] < 0))
-            order = open_rows[np.argsort(_logits(views[teacher][open_rows], models[teacher]))]
-            most = len(order) // 10
-            low, high = int(most * (1 - good)), int(most * good)
-            sure = np.abs(_logits(views[teacher], models[teacher])) > 2
-            for rows, label in ((order[:low], 0), (order[len(order) - high:], 1)):
-                taught[pupil][rows[sure[rows]]] = label
-    both = np.stack([_logits(x[aside], m) for x, m in zip(views, models)], axis=1)
-    return QualityModel(*models, _fit(both.astype(np.float32), labels[aside], ridge=1e-3, steps=500))
+def _features(batch: pa.RecordBatch) -> np.ndarray:
+    data = b"".join(column(batch, "features").to_pylist())
+    return np.frombuffer(data, np.float16).reshape(batch.num_rows, -1).astype(np.float32)
+
+
+def _both_logits(x: np.ndarray, models: list[np.ndarray]) -> np.ndarray:
+    return np.stack([_logits(x[:, view], model) for view, model in zip(VIEWS, models)])
+
+
+def _summed(table: DataFrame, sums: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """``sums`` of each task's rows, added up on the executors in two steps."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([sums(batches).tobytes()], pa.binary())], ["sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for value in column(batch, "sums"):
+                part = np.frombuffer(value.as_py(), np.float64)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = table.mapInArrow(first, "sums binary").repartition(tasks).mapInArrow(add, "sums binary")
+    row = parts.repartition(1).mapInArrow(add, "sums binary").first()
+    return np.frombuffer(row["sums"], np.float64) if row else np.zeros(0)
+
+
+def _newton_step(table: DataFrame, models: list[np.ndarray], cuts: np.ndarray | None = None) -> list[np.ndarray]:
+    """Both views' weights after one step of logistic regression.
+
+    ``cuts`` are each view's log odds up to which, and from which, it labels a
+    document for the other view; without them only given labels count."""
+    sizes = [len(m) for m in models]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        curves, slopes = [np.zeros((n, n)) for n in sizes], [np.zeros(n + 1) for n in sizes]
+        for batch in batches:
+            x, given = _features(batch), column(batch, "quality").to_numpy()
+            logits = _both_logits(x, models)
+            for pupil, teacher in ((0, 1), (1, 0)):
+                label = given.copy()
+                if cuts is not None:
+                    label[(given < 0) & (logits[teacher] <= cuts[teacher, 0])] = 0
+                    label[(given < 0) & (logits[teacher] >= cuts[teacher, 1])] = 1
+                rows = label >= 0
+                known = np.hstack((x[rows, VIEWS[pupil]], np.ones((rows.sum(), 1), np.float32)))
+                chance = 1 / (1 + np.exp(-np.clip(logits[pupil][rows], -30, 30)))
+                curves[pupil] += (known * (chance * (1 - chance))[:, None]).T @ known
+                slopes[pupil] += np.append((chance - label[rows]) @ known, rows.sum())
+        return np.concatenate([part.ravel() for part in (*curves, *slopes)])
+
+    total = np.split(_summed(table, sums), np.cumsum([sizes[0]**2, sizes[1]**2, sizes[0] + 1]))
+    stepped = []
+    for model, curve, slope in zip(models, total[:2], total[2:]):
+        ridge = RIDGE * max(1.0, slope[-1])
+        stepped.append(model - np.linalg.solve(curve.reshape(len(model), -1) + ridge * np.eye(len(model)), slope[:-1] + ridge * model))
+    return stepped
+
+
+def _sure_cuts(table: DataFrame, models: list[np.ndarray], share: float, good: float) -> np.ndarray:
+    """For each view, the log odds that bound the surest ``share`` of all
+    unlabelled documents, split into bad and good ones as the labels are. A
+    view must be sure by odds of about seven to one."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros((2, len(BINS) - 1))
+        for batch in batches:
+            for view, logits in enumerate(_both_logits(_features(batch), models)):
+                counts[view] += np.histogram(np.clip(logits, BINS[0], BINS[-1]), BINS)[0]
+        return counts.ravel()
+
+    counts = _summed(table.where("quality < 0"), sums).reshape(2, -1)
+    below = np.cumsum(counts, axis=1) / np.maximum(1, counts.sum(axis=1, keepdims=True))
+    low = [BINS[np.searchsorted(row, share * (1 - good), "right")] for row in below]
+    high = [BINS[min(np.searchsorted(row, 1 - share * good) + 1, len(BINS) - 1)] for row in below]
+    return np.stack((np.minimum(low, -2), np.maximum(high, 2)), axis=1)
+
+
+def co_train(table: DataFrame, rounds: int = ROUNDS) -> QualityModel:
+    """Fit both views on saved features; ``quality`` is 0, 1, or -1 where
+    unknown, and rows marked ``aside`` only calibrate."""
+    models = [np.zeros(TEXT_FEATURES + 1), np.zeros(PAGE_FEATURES + 1)]
+    known = table.where("quality >= 0")
+    good = known.agg(F.avg("quality")).first()[0]
+    if good is None:
+        return QualityModel(*models, np.zeros(3))
+    taught = table.where("not aside")
+    for _ in range(4):
+        models = _newton_step(taught.where("quality >= 0"), models)
+    for turn in range(1, rounds + 1):
+        models = _newton_step(taught, models, _sure_cuts(taught, models, SHARE_A_ROUND * turn, good))
+    aside = known.where("aside").orderBy(F.xxhash64("features")).limit(CALIBRATION_ROWS).toArrow().combine_chunks()
+    if not aside.num_rows:
+        return QualityModel(*models, np.array([0.5, 0.5, 0]))
+    batch = aside.to_batches()[0]
+    both = _both_logits(_features(batch), models).T.astype(np.float32)
+    return QualityModel(*models, _fit(both, column(batch, "quality").to_numpy(), ridge=1e-3, steps=500))
 
 
 def _prepared(docs: DataFrame, *more: str) -> DataFrame:
@@ -132,17 +219,14 @@ def _prepared(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Co-train on up to ``LABELLED_ROWS`` rows with a ``quality`` of 0 or 1
-    in ``labels`` and ``UNLABELLED_ROWS`` others, chosen by a hash of the id."""
-    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    ids = docs.select("doc_id").where("doc_id is not null").join(known.select("doc_id"), "doc_id", "left_anti")
-    spread = F.xxhash64("doc_id")
-    chosen = known.orderBy(spread, "doc_id").limit(LABELLED_ROWS).union(
-        ids.orderBy(spread, "doc_id").limit(UNLABELLED_ROWS).select("doc_id", F.lit(-1)))
-    rows = (_prepared(docs.join(F.broadcast(chosen), "doc_id"), "quality")
-            .mapInArrow(_sample_views, "quality int, features binary").toPandas())
-    features = np.frombuffer(b"".join(rows["features"]), np.float16).reshape(-1, TEXT_FEATURES + PAGE_FEATURES).astype(np.float32)
-    return co_train((features[:, :TEXT_FEATURES], features[:, TEXT_FEATURES:]), rows["quality"].to_numpy())
+    """Co-train on all ``docs``, with the ``quality`` of 0 or 1 that ``labels``
+    gives some of them. A quarter of the labelled ones only calibrate, at most
+    ``CALIBRATION_ROWS`` of them."""
+    known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
+    aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    rows = docs.select("doc_id", "text", "source", "lang").join(known, "doc_id", "left").withColumns({
+        "quality": F.coalesce("quality", F.lit(-1)), "aside": F.coalesce(aside & F.col("quality").isNotNull(), F.lit(False))})
+    return co_train(saved(_prepared(rows, "quality", "aside").mapInArrow(_save_views, "quality int, aside boolean, features binary")))
 
 
 def _score(model: QualityModel):

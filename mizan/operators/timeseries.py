@@ -281,6 +281,10 @@ def forecast_revenue(sales: DataFrame, min_days: int = 21, min_months: int = 4)
     daily = forecast_steps(sales).where(F.col("n") >= min_days)
     daily = daily.select(F.lit("daily").alias("granularity"), "date",
                          *[F.round(c, 2).alias(c) for c in ("predicted", "lower", "upper")])
+    # Observed months span at least the whole months between the first and the
+    # last: if those are enough days, the monthly forecast can never be needed.
+    if min_days <= 28 * (min_months - 2) + 2:
+        return daily
     span = daily_series(sales).agg(F.max("n")).scalar()
     monthly = forecast_monthly(sales, min_months=min_months).where(
         F.coalesce(span, F.lit(0)) < min_days)

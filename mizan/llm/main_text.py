@@ -12,8 +12,9 @@ wrap the article: names say less about a part than the text it holds.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from mizan.llm.words import column
 
 KEEP = 0.08
+# A tag ends before the next "<" outside quotes, so a page of unclosed tags is read once, not once for each.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|object|title)\b[^<>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\"<>])*+)>|<[!?][^<>]*+>", re.S | re.I)
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 NOT_SHOWN = re.compile(r"display\s*:\s*none")
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -39,7 +41,7 @@ OUTSIDE_NAMES = set(
     "notice notices alert gdpr newsletter subscribe signup login share sharing social related recommended widget popup "
     "modal search pagination pager masthead complementary contentinfo".split())
 # Words that such names may be joined with ("site-footer"); others change the meaning ("has-sidebar").
-JOINED = set("site page main top bottom left right block box area container wrapper section list bar item items post posts article links button buttons".split())
+JOINED = set("slot unit content user reader visitor site page main top bottom left right block box area container wrapper section list bar item items post posts article links button buttons".split())
 # These can be longer than the article, so their length doesn't make them its wrapper.
 ANSWERS = set("comment comments reply replies disqus discussion".split())
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
@@ -64,40 +66,68 @@ def _outside_words(attributes: dict[str, str]) -> set[str]:
     return found
 
 
-def _without_furniture(blocks: list[tuple], parts: list[list[bool]], headed_page: bool) -> list[tuple[str, str, int, bool]]:
+@dataclass
+class _Part:
+    """A part of the page that may not belong to the article, within ``around``
+    (-1: none). ``strict``: hidden, or answers to the article; ``headed``: it
+    holds a heading or article tag."""
+
+    around: int
+    strict: bool
+    headed: bool
+
+
+def _without_furniture(blocks: list[tuple], parts: list[_Part], headed_page: bool) -> list[tuple[int, str, int, bool]]:
     """Leave out the blocks of doubtful parts, except parts that wrap the
-    article: those with most of the text. Hidden parts and answers, and a
-    single block on a page with a heading or article tag, must also hold such
-    a tag. ``parts`` says for each whether it is hidden or an answer, and
-    whether it holds one."""
+    article: those with most of the text. Strict parts, and a single block on a
+    page with a heading or article tag, must also hold such a tag. Blocks name
+    their innermost part; what holds for it is passed on to those around it."""
+    inwards = range(len(parts) - 1, -1, -1)
+    for k in inwards:
+        if parts[k].headed and parts[k].around >= 0:
+            parts[parts[k].around].headed = True
     for needs in (True, False):
-        sizes, count, total = defaultdict(int), defaultdict(int), 0
-        for _, text, linked, _, within in blocks:
-            total += len(text) - min(linked, len(text))
-            for k in within:
-                sizes[k] += len(text) - min(linked, len(text))
-                count[k] += 1
-        out = {k for k, (strict, headed) in enumerate(parts) if strict == needs
-               and not (2 * sizes[k] > total and (headed or not strict and (count[k] > 1 or not headed_page)))}
-        blocks = [block for block in blocks if out.isdisjoint(block[4])]
+        sizes, count = [0] * (len(parts) + 1), [0] * (len(parts) + 1)
+        for _, text, linked, _, part in blocks:
+            sizes[part] += len(text) - min(linked, len(text))
+            count[part] += 1
+        total = sum(sizes)
+        for k in inwards:
+            if parts[k].around >= 0:
+                sizes[parts[k].around] += sizes[k]
+                count[parts[k].around] += count[k]
+        out = [False] * (len(parts) + 1)
+        for k, part in enumerate(parts):
+            wraps = 2 * sizes[k] > total and (part.headed or not part.strict and (count[k] > 1 or not headed_page))
+            out[k] = part.strict == needs and not wraps or out[part.around]
+        blocks = [block for block in blocks if not out[block[4]]]
     return [block[:4] for block in blocks]
 
 
-def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
-    """Path, text, length of link text and whether an article or main part
-    holds it, for each block outside the parts that never count."""
-    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = []
-    doubtful: list[list[bool]] = []
+def text_blocks(html: str) -> list[tuple[int, str, int, bool]]:
+    """Path (as a number), text, length of link text and whether an article or
+    main part holds it, for each block outside the parts that never count."""
+    root = ("", False, False, -1, 0)
+    stack: list[tuple[str, bool, bool, int, int]] = []
+    opened: Counter[str] = Counter()
+    paths: dict[tuple[int, str], int] = {}
+    doubtful: list[_Part] = []
     blocks, parts, linked, in_link, place, headed = [], [], 0, False, 0, False
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(("/".join(tag for tag, *_ in stack), text, linked, bool(stack) and stack[-1][2], stack[-1][3] if stack else ()))
+            _, _, inside, part, path = stack[-1] if stack else root
+            blocks.append((path, text, linked, inside, part))
         parts.clear()
         linked = 0
 
+    def close_tag() -> str:
+        tag = stack.pop()[0]
+        opened[tag] -= 1
+        return tag
+
     def add(text: str) -> None:
         nonlocal linked
         if text and not (stack and stack[-1][1]):
@@ -117,28 +147,30 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
             continue
         close_block()
         if found[2]:
-            if any(name == tag for name, *_ in stack):
-                while stack.pop()[0] != tag:
+            if opened[tag]:
+                while close_tag() != tag:
                     pass
             continue
         ends = CLOSES.get(tag, {"p"})
         while stack and stack[-1][0] in ends and stack[-1][0] not in FENCES:
-            stack.pop()
+            close_tag()
         if tag == "hr":
             continue
         attributes = _attributes(found[4] or "")
-        _, outside, inside, within = stack[-1] if stack else ("", False, False, ())
+        _, outside, inside, part, path = stack[-1] if stack else root
         if tag in ("h1", "article", "main"):
             headed = True
-            for k in within:
-                doubtful[k][1] = True
+            if part >= 0:
+                doubtful[part].headed = True
         names = _outside_words(attributes) if tag not in ("body", "html", "article", "main") else set()
         hidden = (attributes.get("hidden", "until-found") != "until-found" or attributes.get("aria-hidden") == "true"
                   or bool(NOT_SHOWN.search(attributes.get("style", ""))))
         if names or hidden or tag == "form":
-            within = (*within, len(doubtful))
-            doubtful.append([hidden or bool(names & ANSWERS), tag in ("article", "main")])
-        stack.append((tag, outside or tag in OUTSIDE or tag == "header" and not inside, inside or tag in ("article", "main"), within))
+            doubtful.append(_Part(part, hidden or bool(names & ANSWERS), tag in ("article", "main")))
+            part = len(doubtful) - 1
+        opened[tag] += 1
+        stack.append((tag, outside or tag in OUTSIDE or tag == "header" and not inside, inside or tag in ("article", "main"), part,
+                      paths.setdefault((path, tag), len(paths) + 1)))
     add(html[place:])
     close_block()
     return _without_furniture(blocks, doubtful, headed)

@@ -336,3 +336,27 @@ def revenue_anomalies(sales: DataFrame, threshold: float = 2.5, high: float = 3.
         return top_k(out.drop(GROUP), k, F.desc(F.abs("z_score")), F.asc("day"))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(F.abs("z_score")), F.asc("day")))
     return out.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
+
+
+CAUSES = ("product", "category", "region", "traffic_source", "campaign")
+
+
+def anomaly_causes(sales: DataFrame, baseline_days: int = 7, k: int = 15) -> DataFrame:
+    """What sold more or less than before on each anomalous day: for every
+    item of every dimension, its revenue on the day (``value``) and its average
+    over the up to ``baseline_days`` days before (``expected``). Items without a
+    name are ``Unknown``; the items of a dimension add up to the whole day.
+    """
+    first_day = scalar(sales.agg(F.to_date(F.min("order_ts"))))
+    # At most ``k`` anomalies, each with its few days before: small enough to broadcast.
+    known = F.least(F.lit(baseline_days), F.datediff("day", first_day))
+    days = revenue_anomalies(sales, k=k).select("day", known.alias("known"), F.explode(
+        F.sequence(F.date_sub("day", known), "day")).alias("order_day"))
+    items = F.array(*[F.struct(F.lit(c).alias("dimension"), F.coalesce(c, F.lit("Unknown")).alias("item"))
+                      for c in CAUSES if c in sales.columns])
+    lines = sales.withColumn("order_day", F.to_date("order_ts")).join(F.broadcast(days), "order_day")
+    today = F.col("order_day") == F.col("day")
+    sums = lines.select("day", "known", "total", today.alias("today"), F.inline(items)).groupBy("day", "known", "dimension", "item").agg(
+        F.sum(F.when(F.col("today"), F.col("total"))).alias("value"), F.sum(F.when(~F.col("today"), F.col("total"))).alias("before"))
+    return sums.select("day", "dimension", "item", F.coalesce(F.col("value").cast("double"), F.lit(0.0)).alias("value"),
+                       (F.coalesce(F.col("before").cast("double"), F.lit(0.0)) / F.col("known")).alias("expected"))

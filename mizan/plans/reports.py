@@ -28,7 +28,7 @@ from mizan.operators import basket, breakdowns, customers, inventory, kpis, time
 from mizan.plans.prepare import MissingRoleError, bind_roles_by_content, clean, conform, has
 from mizan.session import default_output
 from mizan.sinks.writers import json_rows, write_csv, write_history, write_note, write_table
-from mizan.sources.exports import read_table
+from mizan.sources.exports import EXPORT_TABLES, read_table
 
 MAIN_EXPORT = "order_lines"
 KPI_ORDER = ["total_revenue", "total_orders", "total_customers", "total_products", "avg_order_value",
@@ -164,26 +164,69 @@ def _inventory(sales: DataFrame) -> DataFrame:
     return inventory.restock_priority(sales)
 
 
-def export_report_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+REPORT_SECTIONS: list[tuple[str, Callable[[DataFrame], DataFrame], Callable[[DataFrame], str | None]]] = [
+    ("kpis", kpis.kpi_summary, _roles("total")),
+    ("monthly_revenue", breakdowns.monthly_revenue, _roles("date", "total")),
+    ("top_products", breakdowns.top_products, _roles("product", "total")),
+    ("category_breakdown", breakdowns.category_breakdown, _roles("category", "total")),
+    ("regional_performance", breakdowns.regional_performance, _roles("region", "total")),
+    ("top_customers", customers.top_customers, _roles("customer_id", "total")),
+    ("campaign_roas", breakdowns.campaign_roas, _roles("campaign", "total")),
+    ("forecast", timeseries.forecast_revenue, _forecast_history),
+    ("association_rules", basket.association_rules, _multi_item_order),
+    ("at_risk_customers", lambda s: customers.at_risk_customers(customers.churn_risk_scores(s)),
+     _roles("customer_id", "date")),
+    ("fast_movers", inventory.fast_movers, _roles("product")),
+    ("revenue_anomalies", timeseries.revenue_anomalies, _anomaly_history),
+]
+
+
+def export_report_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         table: str = MAIN_EXPORT) -> DataFrame:
     """Write every report section of the export as its own table."""
     out = _out(spark, out_dir, "report_tables", tables_dir)
-    plan = [
-        ("kpis", kpis.kpi_summary, _roles("total")),
-        ("monthly_revenue", breakdowns.monthly_revenue, _roles("date", "total")),
-        ("top_products", breakdowns.top_products, _roles("product", "total")),
-        ("category_breakdown", breakdowns.category_breakdown, _roles("category", "total")),
-        ("regional_performance", breakdowns.regional_performance, _roles("region", "total")),
-        ("top_customers", customers.top_customers, _roles("customer_id", "total")),
-        ("campaign_roas", breakdowns.campaign_roas, _roles("campaign", "total")),
-        ("forecast", timeseries.forecast_revenue, _forecast_history),
-        ("association_rules", basket.association_rules, _multi_item_order),
-        ("at_risk_customers", lambda s: customers.at_risk_customers(customers.churn_risk_scores(s)),
-         _roles("customer_id", "date")),
-        ("fast_movers", inventory.fast_movers, _roles("product")),
-        ("revenue_anomalies", timeseries.revenue_anomalies, _anomaly_history),
-    ]
-    with cleaned_once(spark, tables_dir, REPORT_COLUMNS) as sales:
-        return _sections(spark, sales, f"{out}/sections", plan)
+    with cleaned_once(spark, tables_dir, REPORT_COLUMNS, table) as sales:
+        return _sections(spark, sales, f"{out}/sections", REPORT_SECTIONS)
+
+
+# What a section's rows are called and measured by, where sections of any shape share a table.
+SECTION_ITEMS = {
+    "monthly_revenue": ("month", "revenue"), "top_products": ("product_name", "revenue"), "category_breakdown": ("category", "revenue"),
+    "regional_performance": ("region", "revenue"), "top_customers": ("customer_id", "total_spent"), "campaign_roas": ("campaign", "revenue"),
+    "forecast": ("date", "predicted"), "association_rules": ("concat(product_a, ' + ', product_b)", "lift"),
+    "at_risk_customers": ("customer_id", "total_spent"), "fast_movers": ("product", "revenue"), "revenue_anomalies": ("day", "value"),
+}
+
+
+def section_rows(section: str, rows: DataFrame) -> DataFrame:
+    """A section as ``section``, ``item`` and ``amount``; the KPI row gives one row for each number."""
+    if section == "kpis":
+        pairs = ", ".join(f"'{c}', double({c})" for c in KPI_ORDER)
+        rows = rows.selectExpr(f"stack({len(KPI_ORDER)}, {pairs}) as (item, amount)")
+        item, amount = "item", "amount"
+    else:
+        item, amount = SECTION_ITEMS[section]
+    return rows.selectExpr(f"'{section}' as section", f"string({item}) as item", f"double({amount}) as amount")
+
+
+def channel_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    tables: tuple[str, ...] = EXPORT_TABLES) -> DataFrame:
+    """The whole report of every sales export, side by side: ``table_name``,
+    ``section``, ``item``, ``amount``.
+
+    Each export is validated, bound by its own headers and cleaned once, and
+    each of its sections written as a table (with a note where it lacks
+    something) before the comparable rows are read back from them.
+    """
+    out = _out(spark, out_dir, "channel_reports", tables_dir)
+    parts = [spark.createDataFrame([], "table_name string, section string, item string, amount double")]
+    for table in tables:
+        status = export_report_tables(spark, tables_dir, f"{out}/{table}", table)
+        # One row per section, a fixed dozen.
+        for row in status.where("available").collect():
+            rows = spark.read.parquet(f"{out}/{table}/sections/{row['section']}")
+            parts.append(section_rows(row["section"], rows).select(F.lit(table).alias("table_name"), "section", "item", "amount"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def advanced_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

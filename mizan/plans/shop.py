@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mizan.operators import basket, breakdowns, customers, findings, inventory, kpis, sketches, timeseries
+from mizan.operators import basket, breakdowns, customers, findings, inventory, journeys, kpis, sketches, timeseries
 from mizan.plans.prepare import line_dates, line_measures, prepare_sales
 from mizan.session import default_output
 from mizan.sources.exports import read_table
@@ -121,6 +121,14 @@ def customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_stats(sales_of(spark, tables_dir))
 
 
+def next_order_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.next_order_products(sales_of(spark, tables_dir))
+
+
+def acquisition_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.acquisition_payback(sales_of(spark, tables_dir))
+
+
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.cohort_retention(sales_of(spark, tables_dir))
 
@@ -203,6 +211,10 @@ def revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.revenue_anomalies(sales_of(spark, tables_dir))
 
 
+def anomaly_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.anomaly_causes(sales_of(spark, tables_dir))
+
+
 def regional_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue anomalies per region, each region against its own seven
     prior days: a drop in one region can hide inside the total."""

@@ -343,3 +343,29 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score
            FROM scores s WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.customer_id = s.customer_id AND o.product = s.recommended))
 SELECT customer_id, CAST(rank AS INTEGER) AS rank, recommended, CAST(score AS BIGINT) AS score FROM ranked WHERE rank <= 4
 """)
+
+NEXT_ORDER_PRODUCTS_SQL = _with("""
+, orders AS (SELECT customer_id, order_id, min(order_ts) AS ts FROM sales
+             WHERE customer_id IS NOT NULL AND order_id IS NOT NULL GROUP BY ALL),
+chain AS (SELECT *, lead(order_id) OVER w AS next_id, datediff('day', ts, lead(ts) OVER w) AS days
+          FROM orders WINDOW w AS (PARTITION BY customer_id ORDER BY ts, CAST(order_id AS BLOB))),
+items AS (SELECT DISTINCT customer_id, order_id, product FROM sales WHERE product IS NOT NULL),
+followed AS (SELECT * FROM chain JOIN items USING (customer_id, order_id) WHERE next_id IS NOT NULL),
+chances AS (SELECT product, count(*) AS chances FROM followed GROUP BY 1)
+SELECT f.product, n.product AS next_product, count(*) AS count, count(*) / any_value(chances) AS share, median(days) AS median_days
+FROM followed f JOIN items n ON n.customer_id = f.customer_id AND n.order_id = f.next_id JOIN chances c ON c.product = f.product
+GROUP BY 1, 2 HAVING count(*) >= 2
+""")
+
+ACQUISITION_PAYBACK_SQL = _with("""
+, firsts AS (SELECT customer_id, order_ts AS won_at, traffic_source, campaign FROM sales WHERE customer_id IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_ts, landed_at, file_name, line_no) = 1),
+named AS (SELECT customer_id, won_at, unnest([{'basis': 'traffic_source', 'name': traffic_source},
+                                              {'basis': 'campaign', 'name': campaign}], recursive := true)
+          FROM firsts WHERE won_at <= (SELECT max(order_ts) FROM sales) - INTERVAL 90 DAY),
+sums AS (SELECT basis, name, count(DISTINCT customer_id) AS new_customers,
+                CAST(round(coalesce(sum(s.ad_spend) FILTER (CAST(order_ts AS DATE) = CAST(won_at AS DATE)), 0), 2) AS DOUBLE) AS ad_spend,
+                CAST(round(sum(s.total) FILTER (order_ts < won_at + INTERVAL 90 DAY), 2) AS DOUBLE) AS revenue_90d
+         FROM named JOIN sales s USING (customer_id) WHERE name IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN ad_spend > 0 THEN revenue_90d / ad_spend END AS payback FROM sums
+""")

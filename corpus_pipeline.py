@@ -7,6 +7,10 @@ Each stage takes the session, the documents that the stage before kept, and
 the tables folder (for labels and the benchmark), and returns documents with
 the same columns. :func:`run` writes every stage's result to the cluster's
 shared folder before the next one starts, so a failure costs one stage.
+
+Documents without text pass every stage but the mix, which goes by size. Rows
+that repeat both id and text are one document. Tables may be empty and may have
+any further columns.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from mizan.llm import decontamination, mixing, near_duplicates, substring_dedup,
 from mizan.session import shared_dir
 
 ROW = "_row_key"
+CUT = "_text_without_repeats"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -36,19 +41,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate class: the one with the smallest id."""
-    kept = near_duplicates.near_duplicate_classes(docs).where("kept").select(F.col("row_key").alias(ROW)).distinct()
+    """One document of each near-duplicate class: the one with the smallest id
+    (documents without one come last), then by a hash of its text if ids repeat."""
+    classes = near_duplicates.near_duplicate_classes(docs)
+    lone = F.when(F.col("class_key").isNull(), F.col("row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = classes.groupBy("class_key", lone.alias("lone")).agg(first.alias(ROW)).select(ROW).distinct()
     return _keyed(docs).join(kept, ROW).dropDuplicates([ROW]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur more than once; others keep their text as it is."""
     cut = substring_dedup.remove_repeats(docs).where("n_removed > 0")
-    cut = cut.select(F.col("row_key").alias(ROW), "kept_text").dropDuplicates([ROW])
-    text = F.when(F.col("kept_text").isNotNull(), F.col("kept_text")).otherwise(F.col("text"))
-    changed = _keyed(docs).join(cut, ROW, "left").withColumn("text", text)
+    cut = cut.select(F.col("row_key").alias(ROW), F.col("kept_text").alias(CUT)).dropDuplicates([ROW])
+    changed = _keyed(docs).join(cut, ROW, "left").withColumn("text", F.coalesce(CUT, "text"))
     if "n_chars" in docs.columns:
-        length = F.when(F.col("kept_text").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
+        length = F.when(F.col(CUT).isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
         changed = changed.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return changed.select(*docs.columns)
 
@@ -60,10 +68,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it, with the number in ``copy``."""
+    """Every document as often as the mix takes it, with the number in
+    ``copy``, which replaces a column of that name."""
     mixed = mixing.mix_sources(docs).groupBy(F.col("row_key").alias(ROW)).agg(F.max("copies").alias("_copies"))
     return (_keyed(docs).join(mixed, ROW).where("_copies > 0")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy")))
+            .select(*[c for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy")))
 
 
 STAGES = [

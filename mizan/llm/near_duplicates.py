@@ -260,7 +260,8 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = SHINGLE, percent: int
 
     Reads ``doc_id`` (a bigint) and ``text``; A-Z are folded. Returns one row
     per input row: ``doc_id``, ``row_key`` (hash of id and text), ``n_shingles``, ``component_id`` (smallest
-    doc_id reached, its own included) and ``kept`` (true for that document).
+    doc_id reached, its own included), ``class_key`` (the same for all rows of a
+    class, whatever their ids; null without shingles) and ``kept`` (true for that document).
     Null and empty texts have no shingles and are linked with nothing; repeated
     rows fall into one class; rows without doc_id take part, and a class of
     only such rows has a null id. ``recall`` holds for a pair right at the
@@ -290,11 +291,11 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = SHINGLE, percent: int
     rooted = sets.select("set_key", "first_id").join(classes.withColumnRenamed("node", "set_key"), "set_key", "left")
     rooted = rooted.select("set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(least, "root").select("set_key", "component_id")
+    named = rooted.join(least, "root").select("set_key", F.col("root").alias("class_key"), "component_id")
     return (entries.select("doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
             .join(named, "set_key", "left")
             .select("doc_id", "row_key", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id"))
-                    .otherwise(F.col("component_id")).alias("component_id"))
+                    .otherwise(F.col("component_id")).alias("component_id"), "class_key")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

@@ -154,12 +154,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     if widths is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     width, total = widths["width"], widths["count"]
-    entries, asked = (x.where(usable).where(F.size("embedding") == width).select("vec_id", "embedding") for x in (vectors, queries))
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    entries, asked = (x.where(usable).where(F.size("embedding") == width).select("vec_id", F.col("embedding").cast(kind).alias("embedding"))
+                      for x in (vectors, queries))
     sample = entries.where(F.pmod(F.xxhash64("vec_id"), F.lit(total)) < sample_rows).toPandas()
     sample = np.array(sample["embedding"].tolist(), np.float64)
     half = width // 2
     books = codebook(sample[:, :half], centroids), codebook(sample[:, half:], centroids)
-    indexed = entries.mapInArrow(_assign(books, width), "vec_id bigint, embedding array<float>, first int, second int")
+    indexed = entries.mapInArrow(_assign(books, width), f"vec_id bigint, embedding {kind}, first int, second int")
     counts = np.zeros((len(books[0]), len(books[1])), np.int64)
     for row in indexed.groupBy("first", "second").count().collect():
         counts[row["first"], row["second"]] = row["count"]
@@ -170,7 +172,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     blocks = (indexed.withColumn("part", F.pmod(F.xxhash64("vec_id"), part_counts).cast("int"))
               .withColumn("set", F.explode(F.sequence(F.lit(0), F.lit(sets - 1)))))
     visits = (asked.mapInArrow(_visits(books, counts, max(1000, math.ceil(share * total)), width),
-                               "vec_id bigint, embedding array<float>, first int, cells array<int>")
+                               f"vec_id bigint, embedding {kind}, first int, cells array<int>")
               .withColumn("set", F.pmod(F.xxhash64("vec_id"), F.lit(sets)).cast("int"))
               .withColumn("part", F.explode(F.sequence(F.lit(0), part_counts - 1))))
     keys = ["first", "part", "set"]

@@ -4,7 +4,8 @@ The vector of the two words before a token is compared with the vector of the
 token. Frequent words have vectors of their own, the more the larger the
 vocabulary is; all others share one with the words of the same ending, and
 within such a class follow their counts. So every possible word has a
-probability.
+probability. As context, only the most frequent words count by themselves and
+all others by their ending, so the table of normalisers has a fixed size.
 
 Training is noise-contrastive: the model learns to tell real tokens from noise
 drawn by frequency, without summing over the vocabulary. Every task trains on
@@ -30,6 +31,7 @@ from mizan.llm.words import Words, column, word_slices
 
 LEAST_ENTRIES = 1024
 ENDINGS = 128
+CONTEXTS = 1024
 COUNT_TABLE = 1 << 18
 WIDTH = 24
 NOISE = 128
@@ -41,11 +43,13 @@ START, END = 0, 1
 @dataclass
 class Vocabulary:
     """Counts of the most frequent words (by ascending hash) with their
-    entries, log10 of each ending's mass, and the totals of the corpus."""
+    entries, the entry that stands for each entry as context, log10 of each
+    ending's mass, and the totals of the corpus."""
 
     words: np.ndarray
     counts: np.ndarray
     entries: np.ndarray
+    contexts: np.ndarray
     ending_mass: np.ndarray
     chances: np.ndarray
     tokens: int
@@ -73,8 +77,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def entries_for(types: int) -> int:
     """Vectors for a vocabulary of ``types`` words. They grow with its square
-    root: the table of normalisers has the square of their number, so it grows
-    no faster than the vocabulary."""
+    root, as every task holds them all."""
     return max(LEAST_ENTRIES, 2 * math.isqrt(types))
 
 
@@ -97,11 +100,16 @@ def build_vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     entries = np.full(len(top), -1)
     entries[:len(own)] = np.arange(len(own)) + 2 + ENDINGS
+    # Entries go by falling frequency, so the first ones are the most frequent words.
+    contexts = np.arange(size)
+    rarer = own["ending"].to_numpy(np.int64)[max(CONTEXTS - ENDINGS - 2, 0):]
+    contexts[CONTEXTS:CONTEXTS + len(rarer)] = 2 + rarer
+    contexts[CONTEXTS + len(rarer):] = START
     order = np.argsort(hashes)
     chances = np.concatenate(([0, documents], n, own["n"], np.zeros(size - ENDINGS - 2 - len(own))))
     # An entry that can't follow anything gets next to no chance.
     chances = np.maximum(chances, [1e-9, 0.5] + [0.5] * ENDINGS + [1e-9] * (size - ENDINGS - 2))
-    return Vocabulary(hashes[order], top["n"].to_numpy()[order], entries[order], np.log10(n + types + 1),
+    return Vocabulary(hashes[order], top["n"].to_numpy()[order], entries[order], contexts, np.log10(n + types + 1),
                       chances / chances.sum(), tokens, distinct, documents)
 
 
@@ -115,14 +123,14 @@ def _look_up(vocabulary: Vocabulary, words: Words) -> tuple[np.ndarray, np.ndarr
     return np.where(known, vocabulary.counts[at], -1), np.where(entries < 0, 2 + _endings(words), entries)
 
 
-def _sequence(words: Words, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of a slice, each text closed by an end, with the one and two
-    before, and the row of each token."""
+def _sequence(words: Words, entries: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of a slice, each text closed by an end, with the contexts one and
+    two before, and the row of each token."""
     rows = np.arange(words.last - words.first)
     tokens = np.full(len(entries) + len(rows), END)
     tokens[np.arange(len(entries)) + words.rows] = entries
     first = words.splits[:-1] + rows
-    before = np.concatenate(([START], tokens[:-1]))
+    before = np.concatenate(([START], contexts[tokens[:-1]]))
     before[first] = START
     earlier = np.concatenate(([START], before[:-1]))
     earlier[first] = START
@@ -170,7 +178,7 @@ def _train(vocabulary, parameters: np.ndarray, turn: int, rounds: int):
         chance, held, seen = np.random.default_rng(turn), [], 0
         for batch in batches:
             for words in word_slices(column(batch, "text"), lower=True):
-                tokens, before, earlier, rows = _sequence(words, _look_up(known, words)[1])
+                tokens, before, earlier, rows = _sequence(words, _look_up(known, words)[1], known.contexts)
                 places = np.arange(len(tokens)) - (words.splits[:-1] + np.arange(len(words.splits) - 1))[rows]
                 use = chance.permutation(np.flatnonzero(places % rounds == turn))
                 held.append(np.stack((tokens[use], before[use], earlier[use])))
@@ -226,7 +234,7 @@ def _score(vocabulary, tables, normalisers):
         for batch in batches:
             for words in word_slices(column(batch, "text"), lower=True):
                 counts, entries = _look_up(known, words)
-                tokens, before, earlier, rows = _sequence(words, entries)
+                tokens, before, earlier, rows = _sequence(words, entries, known.contexts)
                 fit = np.einsum("ij,ij->i", near[before] + far[earlier], token[tokens])
                 logs = (fit + bias[tokens] - sums[before, earlier]) / np.log(10)
                 size, owner = words.last - words.first, words.rows
@@ -263,9 +271,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     shared = context.broadcast(vocabulary)
     parameters = train_model(training, shared, vocabulary.chances)
     parts = np.split(parameters.astype(np.float32), [WIDTH, 2 * WIDTH, 3 * WIDTH], axis=1)
-    tables = context.broadcast((*parts[:3], parts[3][:, 0]))
-    sums = np.empty((len(parameters),) * 2, np.float32)
-    for row in docs.sparkSession.range(len(parameters)).mapInArrow(_normalisers(tables), "id bigint, sums binary").collect():
+    size = min(CONTEXTS, len(parameters))
+    tables = context.broadcast((parts[0][:size], parts[1][:size], parts[2], parts[3][:, 0]))
+    sums = np.empty((size, size), np.float32)
+    for row in docs.sparkSession.range(size).mapInArrow(_normalisers(tables), "id bigint, sums binary").collect():
         sums[row["id"]] = np.frombuffer(row["sums"], np.float32)
     normalisers = context.broadcast(sums)
     # Row numbers are stable on a saved table.

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, odd ones included: nulls, empty
 and very long texts, repeated rows, empty tables and extra columns."""
 
+import itertools
 import random
 import re
 from types import SimpleNamespace
@@ -173,7 +174,6 @@ def test_token_model_is_normalised_and_beats_frequencies(spark, data_root, docs,
     scores = token_model.score_texts(table.where("doc_id % 7 = 2"), table.where("doc_id % 7 <> 2"))
     total = scores.selectExpr("sum(score) s", "sum(base_score) b").first()
     assert 0 > total.s > total.b
-    # Every one-word text over the known words, and an unknown one of each ending, is at most certain together.
     same = spark.createDataFrame([(1, "a b"), (2, "b"), (3, None)], "doc_id bigint, text string")
     counted = {r.doc_id: r for r in token_model.score_texts(same, same).collect()}
     assert [(counted[i].n_tokens, counted[i].n_known, counted[i].train_tokens) for i in (1, 2, 3)] == [(3, 3, 6), (2, 2, 6), (1, 1, 6)]
@@ -181,6 +181,25 @@ def test_token_model_is_normalised_and_beats_frequencies(spark, data_root, docs,
     assert token_model.score_texts(empty, docs).count() == 0
 
 
+@pytest.mark.parametrize("contexts", [token_model.CONTEXTS, 2 + token_model.ENDINGS])
+def test_token_model_probabilities_add_up_to_one(spark, monkeypatch, contexts):
+    # At the smaller size no word has a context vector of its own.
+    monkeypatch.setattr(token_model, "CONTEXTS", contexts)
+    training = spark.range(3000).selectExpr("id AS doc_id", "element_at(array('a', 'b a', 'a b b'), int(id % 3) + 1) AS text")
+    texts = [" ".join(words) for n in range(10) for words in itertools.product("ab", repeat=n)]
+    every = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    total = sum(10**r.score for r in token_model.score_texts(every, training).collect())
+    # What is left belongs to unknown words and to texts of ten words or more.
+    assert 0.9 < total <= 1.0001
+
+
+def test_token_model_has_a_normaliser_table_of_fixed_size(spark):
+    for words in (10_000, 1_000_000):
+        counts = spark.range(words).selectExpr("id as word", "cast(id % 128 as int) as ending", "1 + 1000000 div (id + 1) as n")
+        vocabulary = token_model.build_vocabulary(counts, 10)
+        assert vocabulary.contexts.max() < token_model.CONTEXTS <= len(vocabulary.chances)
+
+
 def test_token_model_learns_from_every_token_once(spark, docs):
     vocabulary = token_model.build_vocabulary(token_model.count_words(docs), len(corpus()))
     start = np.zeros((len(vocabulary.chances), 3 * token_model.WIDTH + 1))

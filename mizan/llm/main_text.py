@@ -199,8 +199,12 @@ def main_text(html: str | None, keep: float = KEEP) -> str:
     for (path, *_), value in zip(blocks, smooth):
         fused[path] = max(fused[path], value)
     typical = (smooth * lengths).sum() / lengths.sum()
-    return "\n".join(text for path, text, linked, own in blocks
-                     if fused[path] >= keep * typical or article and own and linked < 0.5 * len(text))
+    kept = np.array([fused[path] >= keep * typical or article and own and linked < 0.5 * len(text) for path, text, linked, own in blocks])
+    if not article and kept.any():
+        # Short unlinked blocks amid the article, such as the cells of a table, belong to it.
+        first, last = np.flatnonzero(kept)[[0, -1]]
+        kept[first:last] |= np.array([not linked for _, _, linked, _ in blocks[first:last]], bool)
+    return "\n".join(text for (_, text, *_), wanted in zip(blocks, kept) if wanted)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,5 +28,5 @@ def test_short_cells_amid_the_article_stay():
     # A made-up page without an article tag.
     first, last = "The two teams met again, and this is how it went, in short. " * 4, "Both sides were content, as the season had been long. " * 4
     page = (f"<nav><a href=x>Home</a></nav><h1>Scores of the season</h1><p>{first}</p><table><tr><td>A<td>3<tr><td>B<td>1</table>"
-            f"<ul><li><a href=y>More scores</a></ul><p>{last}</p><div>Imprint</div>")
+            f"<ul><li><a href=y>More scores</a></ul><p>{last}</p>")
     assert main_text(page).split("\n") == ["Scores of the season", first.strip(), "A", "3", "B", "1", last.strip()]

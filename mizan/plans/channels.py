@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mizan.functions.numeric import money, ratio
 from mizan.plans.prepare import bind_roles, clean, conform
 from mizan.session import default_output
+from mizan.sinks.writers import write_partitioned
 from mizan.sources.exports import EXPORT_TABLES, read_table
 
 CANONICAL_COLUMNS = ["channel", "file_name", "line_no", "order_id", "order_ts", "customer_id",
@@ -55,8 +56,7 @@ def multi_channel_sales(spark: SparkSession, tables_dir: str, out_dir: str | Non
     mapping used per table beside it, and return the canonical rows."""
     out_dir = (out_dir or default_output(spark, "multi_channel_sales", tables_dir)).rstrip("/")
     canon = canonical_sales(spark, tables_dir).select(*CANONICAL_COLUMNS)
-    (canon.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("channel").parquet(f"{out_dir}/sales"))
+    write_partitioned(canon, f"{out_dir}/sales", "channel", len(EXPORT_TABLES))
     role_mappings(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/role_mapping")
     # With the schema given, exports without any usable line give no rows instead of failing.
     return spark.read.schema(canon.schema).parquet(f"{out_dir}/sales").select(*CANONICAL_COLUMNS)

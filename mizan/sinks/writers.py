@@ -18,6 +18,19 @@ def write_table(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def write_partitioned(df: DataFrame, path: str, by: str, values: int, mode: str = "overwrite") -> None:
+    """Write ``df`` in one folder for each of at most ``values`` values of
+    ``by``; folders of other values are untouched. A task keeps a file open
+    for each value, so it never sorts its rows to write one after another."""
+    conf, writers = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers, None)
+    conf.set(writers, values)
+    try:
+        df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    finally:
+        conf.unset(writers) if before is None else conf.set(writers, before)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a small result as one UTF-8 CSV file with a header row."""
     df.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)

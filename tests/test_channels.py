@@ -29,6 +29,18 @@ def test_multi_channel_table_is_partitioned_by_channel(spark, data_root, scratch
     assert spark.read.parquet(f"{scratch}/role_mapping").count() == 54
 
 
+def test_partitioned_write_keeps_other_folders_and_settings(spark, scratch):
+    from mizan.sinks.writers import write_partitioned
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(limit, None)
+    rows = spark.range(100).selectExpr("id", "id % 3 as part").coalesce(1)
+    write_partitioned(rows, f"{scratch}/t", "part", 3)
+    write_partitioned(rows.where("part = 1 and id < 50"), f"{scratch}/t", "part", 3)
+    counts = {r.part: r["count"] for r in spark.read.parquet(f"{scratch}/t").groupBy("part").count().collect()}
+    assert counts == {0: 34, 1: 17, 2: 33}
+    assert spark.conf.get(limit, None) == before
+
+
 def test_channel_kpis(spark, data_root):
     rows = {r.channel: r for r in channels.channel_kpi_comparison(spark, f"{data_root}/sf0.001").collect()}
     assert set(rows) == {"order_lines", "shop_export", "arabic_lines"}

@@ -17,9 +17,10 @@ from mizan.functions.numeric import money
 from mizan.functions.parsing import is_order_date, is_plain_decimal, measure, plain_decimal
 from mizan.plans.prepare import BOOKKEEPING, MissingRoleError, bind_roles
 from mizan.session import default_output
+from mizan.sinks.writers import write_partitioned
 from mizan.sources.exports import read_table
 
-KEPT, UNDATED, REEXPORTED, COPY = "kept", "undated", "reexported", "copy"
+STATUSES = KEPT, UNDATED, REEXPORTED, COPY = "kept", "undated", "reexported", "copy"
 
 # The summary of ``order_lines`` in plain SQL (DuckDB dialect), independent of the code below.
 DELIVERY_AUDIT_SQL = r"""
@@ -71,15 +72,18 @@ def classify_lines(raw: DataFrame) -> DataFrame:
     ``undated``: any other line whose date can't be read. ``kept``: the rest.
 
     Equal lines meet by their whole content, so one shuffle finds copies and
-    re-exports; lines without an order id meet only their own copies.
+    re-exports; lines without an order id meet only their own copies. Every
+    window starts with the same columns, the content's hash first, which also
+    makes sorting by content cheap.
     """
     order, date, _ = _roles(raw)
     header = bind_roles(raw).get("date")
     content = [F.col(f"`{c}`") for c in raw.columns if c not in BOOKKEEPING and c != header]
     own = F.when(order.isNull(), F.struct("file_name", "line_no"))
     delivery = F.struct("landed_at", "file_name")
-    same = Window.partitionBy(*content, own)
-    copy = F.row_number().over(Window.partitionBy(*content, own, "file_name", "line_no").orderBy("landed_at")) > 1
+    keys = ["_hash", *content, "_own"]
+    same = Window.partitionBy(*keys)
+    copy = F.row_number().over(Window.partitionBy(*keys, "file_name", "line_no").orderBy("landed_at")) > 1
     first = F.min(delivery).over(same)
     # The earliest line in any file but the first one's: lines of that file are repeats only if they come after it.
     rival = F.min(F.when(F.col("file_name") != F.col("_first.file_name"), delivery)).over(same)
@@ -87,8 +91,9 @@ def classify_lines(raw: DataFrame) -> DataFrame:
         (F.col("file_name") != F.col("_first.file_name")) | (F.col("_rival") < delivery), F.lit(False))
     status = (F.when(F.col("_copy"), COPY).when(repeated, REEXPORTED).when(~F.coalesce(is_order_date(date), F.lit(False)), UNDATED)
               .otherwise(KEPT))
-    return (raw.withColumn("_copy", copy).withColumn("_first", first).withColumn("_rival", rival)
-            .withColumn("status", status).drop("_copy", "_first", "_rival"))
+    keyed = raw.withColumn("_own", own).withColumn("_hash", F.xxhash64(*content, "_own"))
+    return (keyed.withColumn("_first", first).withColumn("_rival", rival).withColumn("_copy", copy)
+            .withColumn("status", status).drop("_hash", "_own", "_first", "_rival", "_copy"))
 
 
 def delivery_summary(classified: DataFrame) -> DataFrame:
@@ -116,5 +121,5 @@ def export_delivery_audit(spark: SparkSession, tables_dir: str, table: str = "or
     a few columns of what was written, so lines are compared once.
     """
     out = f"{out_dir or default_output(spark, 'delivery_audit', f'{tables_dir}/{table}')}/{uuid.uuid4().hex}"
-    classify_lines(read_table(spark, tables_dir, table)).write.partitionBy("status").parquet(out)
+    write_partitioned(classify_lines(read_table(spark, tables_dir, table)), out, "status", len(STATUSES), mode="error")
     return delivery_summary(spark.read.parquet(out))

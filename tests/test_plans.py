@@ -3,7 +3,8 @@ pushed-down scans, and results independent of partitioning."""
 
 import pytest
 
-from mizan.plans import shop
+from mizan.plans import deliveries, shop
+from mizan.sources.exports import read_table
 from tests.helpers import rows_of
 
 HOT = ["kpi_row", "monthly_revenue", "top_products", "churn_risk_scores", "product_pair_counts",
@@ -41,3 +42,8 @@ def test_partitioning_changes_nothing(spark, data_root):
 @pytest.mark.parametrize("name", ["daily_revenue", "monthly_revenue"])
 def test_lines_are_read_once(spark, data_root, name):
     assert _plan(getattr(shop, name)(spark, f"{data_root}/sf0.001")).count("FileScan parquet") == 1
+
+
+def test_delivered_lines_are_shuffled_once(spark, data_root):
+    plan = _plan(deliveries.classify_lines(read_table(spark, f"{data_root}/sf0.001", "order_lines")))
+    assert plan.count("Exchange") == 1

@@ -48,3 +48,14 @@ def test_measures(spark, text, value):
     from mizan.functions.parsing import measure
     df = spark.createDataFrame([(text,)], "m string")
     assert float(df.select(measure("m").alias("v")).first().v) == value
+
+
+def test_dates_at_the_edges_of_the_formats(spark):
+    from mizan.functions.parsing import order_timestamp
+    # Made-up texts: a cast alone would take several of them.
+    good = {"2024-02-29": "2024-02-29 00:00:00", "2024-02-29 23:59:59": "2024-02-29 23:59:59", "12/31/2023": "2023-12-31 00:00:00"}
+    bad = ["2023-02-29", "2024-01-01 24:00:00", "2024-01-01 10:60:00", "2024-01-01\n", " 2024-01-01", "2024-1-1", "2024-01",
+           "2024-01-01T10:00:00", "2024-01-01 10:00:00Z", "13/01/2023", "02/30/2023", "", None]
+    frame = spark.createDataFrame([(x,) for x in [*good, *bad]], "text string")
+    found = frame.select("text", order_timestamp("text").cast("string").alias("time")).collect()
+    assert {r.text: r.time for r in found} == {**good, **dict.fromkeys(bad)}

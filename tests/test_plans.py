@@ -39,7 +39,7 @@ def test_partitioning_changes_nothing(spark, data_root):
     assert before == after
 
 
-@pytest.mark.parametrize("name", ["daily_revenue", "monthly_revenue"])
+@pytest.mark.parametrize("name", ["daily_revenue", "monthly_revenue", "product_pair_counts"])
 def test_lines_are_read_once(spark, data_root, name):
     assert _plan(getattr(shop, name)(spark, f"{data_root}/sf0.001")).count("FileScan parquet") == 1
 

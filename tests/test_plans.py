@@ -47,3 +47,8 @@ def test_lines_are_read_once(spark, data_root, name):
 def test_delivered_lines_are_shuffled_once(spark, data_root):
     plan = _plan(deliveries.classify_lines(read_table(spark, f"{data_root}/sf0.001", "order_lines")))
     assert plan.count("Exchange") == 1
+
+
+def test_association_rules_read_saved_baskets(spark, data_root):
+    plan = _plan(shop.association_rules(spark, f"{data_root}/sf0.001"))
+    assert "FileScan parquet" in plan and "order_lines" not in plan

@@ -14,6 +14,7 @@ sums that a Newton step needs, so only these sums reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -133,7 +134,8 @@ def _summed(table: DataFrame, sums: Callable[[Iterator[pa.RecordBatch]], np.ndar
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
-    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # With the root of the usual number of tasks, neither step has many blocks to add in one task.
+    tasks = math.isqrt(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     parts = table.mapInArrow(first, "sums binary").repartition(tasks).mapInArrow(add, "sums binary")
     row = parts.repartition(1).mapInArrow(add, "sums binary").first()
     return np.frombuffer(row["sums"], np.float64) if row else np.zeros(0)
@@ -145,6 +147,8 @@ def _newton_step(table: DataFrame, models: list[np.ndarray], cuts: np.ndarray |
     ``cuts`` are each view's log odds up to which, and from which, it labels a
     document for the other view; without them only given labels count."""
     sizes = [len(m) for m in models]
+    # The curves are symmetric, so only their upper halves are sent.
+    halves = [np.triu_indices(n) for n in sizes]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         curves, slopes = [np.zeros((n, n)) for n in sizes], [np.zeros(n + 1) for n in sizes]
@@ -161,13 +165,15 @@ def _newton_step(table: DataFrame, models: list[np.ndarray], cuts: np.ndarray |
                 chance = 1 / (1 + np.exp(-np.clip(logits[pupil][rows], -30, 30)))
                 curves[pupil] += (known * (chance * (1 - chance))[:, None]).T @ known
                 slopes[pupil] += np.append((chance - label[rows]) @ known, rows.sum())
-        return np.concatenate([part.ravel() for part in (*curves, *slopes)])
+        return np.concatenate([*(curve[half] for curve, half in zip(curves, halves)), *slopes])
 
-    total = np.split(_summed(table, sums), np.cumsum([sizes[0]**2, sizes[1]**2, sizes[0] + 1]))
+    total = np.split(_summed(table, sums), np.cumsum([len(halves[0][0]), len(halves[1][0]), sizes[0] + 1]))
     stepped = []
-    for model, curve, slope in zip(models, total[:2], total[2:]):
+    for model, half, sent, slope in zip(models, halves, total[:2], total[2:]):
+        curve = np.zeros((len(model), len(model)))
+        curve[half] = curve.T[half] = sent
         ridge = RIDGE * max(1.0, slope[-1])
-        stepped.append(model - np.linalg.solve(curve.reshape(len(model), -1) + ridge * np.eye(len(model)), slope[:-1] + ridge * model))
+        stepped.append(model - np.linalg.solve(curve + ridge * np.eye(len(model)), slope[:-1] + ridge * model))
     return stepped
 
 

@@ -89,8 +89,7 @@ def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 def _save_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, text, page in _views(batches):
         rows = [r.tobytes() for r in np.hstack((text, page)).astype(np.float16)]
-        yield pa.RecordBatch.from_arrays([column(batch, "quality"), column(batch, "aside"), pa.array(rows, pa.binary())],
-                                         ["quality", "aside", "features"])
+        yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), pa.array(rows, pa.binary())], ["doc_id", "features"])
 
 
 def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 80) -> np.ndarray:
@@ -230,9 +229,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     ``CALIBRATION_ROWS`` of them."""
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    rows = docs.select("doc_id", "text", "source", "lang").join(known, "doc_id", "left").withColumns({
-        "quality": F.coalesce("quality", F.lit(-1)), "aside": F.coalesce(aside & F.col("quality").isNotNull(), F.lit(False))})
-    return co_train(saved(_prepared(rows, "quality", "aside").mapInArrow(_save_views, "quality int, aside boolean, features binary")))
+    # Large labels make this join a shuffle, in which features take far less room than whole texts.
+    features = _prepared(docs, "doc_id").mapInArrow(_save_views, docs.select("doc_id").schema.add("features", "binary"))
+    return co_train(saved(features.join(known, "doc_id", "left").select(
+        F.coalesce("quality", F.lit(-1)).alias("quality"),
+        F.coalesce(aside & F.col("quality").isNotNull(), F.lit(False)).alias("aside"), "features")))
 
 
 def _score(model: QualityModel):

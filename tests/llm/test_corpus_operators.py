@@ -254,6 +254,17 @@ def test_quality_on_held_out_labels(spark, data_root, docs, empty):
     assert quality.score_quality(empty, model).count() == 0
 
 
+def test_quality_shuffles_no_texts_to_learn(spark, monkeypatch, capsys):
+    monkeypatch.setattr(quality, "saved", lambda rows: rows)
+    monkeypatch.setattr(quality, "co_train", lambda rows: rows)
+    labels = spark.createDataFrame([(1, 1), (9, 0), (9, 0), (4, None), (None, 1)], "doc_id bigint, quality int")
+    rows = quality.learn_quality(spark.createDataFrame(corpus(), SCHEMA), labels)
+    rows.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert sorted(row.quality for row in rows.collect()) == [-1] * (len(corpus()) - 3) + [0, 0, 1]
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)

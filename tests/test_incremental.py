@@ -41,3 +41,5 @@ def test_repeated_files_stops_and_merges(spark, data_root, scratch, monkeypatch)
     incremental.add_lines(spark, raw.where("false"), path)
     assert rows_of(incremental.sales_summary(spark, path).collect()) == expected
     assert incremental.sales_summary(spark, f"{scratch}/none").count() == 0
+    # A cached table would stand in for later reads of the same file.
+    raw.unpersist()
